@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.identifiers import PrefixRegistry
 from termweave.operators.terms import RDFS_SUBCLASS
-from termweave.operators.materialize import broadcast_if_small, checkpointed, round_result
+from termweave.operators.materialize import broadcast_if_small, round_result
 
 OWL_THING = "owl:Thing"
 
@@ -44,14 +44,18 @@ def direct_parents(asserted: DataFrame) -> DataFrame:
 def transitive_closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """(Subject, Object, min_distance) for every path of one or more edges, plus (T, T, 0).
 
-    ``edges`` holds (Subject, Object) child -> parent pairs.
+    ``edges`` holds (Subject, Object) child -> parent pairs.  Round k extends
+    the pairs first reached in round k - 1 by one edge and keeps the pairs
+    not reached before, so min_distance is the round that found a pair.
     """
-    base = checkpointed(edges.select("Subject", "Object").distinct())
+    base, _ = round_result(edges.select("Subject", "Object").distinct())
     step = broadcast_if_small(base.select(F.col("Subject").alias("via"), F.col("Object").alias("next")))
     nodes = base.select(F.col("Subject").alias("T")).union(base.select("Object")).distinct()
-    reflexive, _ = round_result(nodes.select(F.col("T").alias("Subject"), F.col("T").alias("Object"), F.lit(0).alias("d")), 1)
+    reflexive, _ = round_result(
+        nodes.select(F.col("T").alias("Subject"), F.col("T").alias("Object"), F.lit(0).alias("d"))
+    )
     first, n = round_result(
-        base.join(reflexive.select("Subject", "Object"), ["Subject", "Object"], "left_anti").withColumn("d", F.lit(1)), 1
+        base.join(reflexive.select("Subject", "Object"), ["Subject", "Object"], "left_anti").withColumn("d", F.lit(1))
     )
     found = [reflexive, first]
     frontier = first
@@ -66,7 +70,7 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             .join(known, ["Subject", "Object"], "left_anti")
             .withColumn("d", F.lit(rounds))
         )
-        frontier, n = round_result(reached, rounds)
+        frontier, n = round_result(reached)
         found.append(frontier)
     return reduce(DataFrame.unionByName, found).select(
         "Subject", "Object", F.col("d").cast("int").alias("min_distance")
@@ -76,13 +80,13 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
 def distances_to(edges: DataFrame, root: str, max_rounds: int = 10_000) -> DataFrame:
     """(term, depth): shortest number of edges from every node of ``edges`` up to ``root``.
 
-    A single-source search over reversed edges; nodes that cannot reach the
-    root get a null depth.
+    A single-source search over reversed edges, one checkpointed round per
+    level; nodes that cannot reach the root get a null depth.
     """
-    base = checkpointed(edges.select("Subject", "Object").distinct())
+    base, _ = round_result(edges.select("Subject", "Object").distinct())
     down = broadcast_if_small(base.select(F.col("Object").alias("term"), F.col("Subject").alias("child")))
     nodes = base.select(F.col("Subject").alias("term")).union(base.select("Object")).distinct()
-    frontier, n = round_result(nodes.where(F.col("term") == root).withColumn("depth", F.lit(0)), 1)
+    frontier, n = round_result(nodes.where(F.col("term") == F.lit(root)).withColumn("depth", F.lit(0)))
     found = [frontier]
     d = 0
     while d < max_rounds and n > 0:
@@ -95,7 +99,7 @@ def distances_to(edges: DataFrame, root: str, max_rounds: int = 10_000) -> DataF
             .join(seen, "term", "left_anti")
             .withColumn("depth", F.lit(d))
         )
-        frontier, n = round_result(reached, d)
+        frontier, n = round_result(reached)
         found.append(frontier)
     depths = reduce(DataFrame.unionByName, found)
     return nodes.join(depths, "term", "left").select("term", F.col("depth").cast("int").alias("depth"))

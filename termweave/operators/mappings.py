@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SCORE_BIN_WIDTH = 0.05
+PIECE_COLUMNS = ("SourceTermID", "SourceTerm", "MappedTermIRI", "piece_index", "MappingScore")
 
 
 def best_mappings(mappings: DataFrame, min_score: float = 0.6) -> DataFrame:
@@ -54,16 +55,18 @@ def split_pieces(mappings: DataFrame, keep: list[str] | None = None) -> DataFram
     keep = keep or ["SourceTermID", "SourceTerm", "MappingScore"]
     rows = mappings.where(F.col("MappedTermIRI").isNotNull())
     exploded = rows.select(*keep, F.posexplode(F.split("MappedTermIRI", ",")).alias("pos", "piece"))
-    return exploded.select(
+    out = exploded.select(
         *keep, strip_ws(F.col("piece")).alias("MappedTermIRI"), (F.col("pos") + 1).cast("int").alias("piece_index")
     )
+    order = [c for c in PIECE_COLUMNS if c in out.columns]
+    return out.select(*order, *[c for c in out.columns if c not in order])
 
 
 def split_known(mappings: DataFrame, known_iris: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Pieces of multi-term mappings that are IRIs of known terms (bag semantics)."""
     pieces = split_pieces(mappings, keep)
     known = known_iris.select(F.col("iri").alias("MappedTermIRI")).where(F.col("MappedTermIRI").isNotNull()).distinct()
-    return pieces.join(known, "MappedTermIRI", "left_semi")
+    return pieces.join(known, "MappedTermIRI", "left_semi").select(*pieces.columns)
 
 
 def is_url_id(col: str = "SourceTermID"):
@@ -152,12 +155,18 @@ def term_counts(
     )
 
 
-def approx_term_reach(
-    terms: DataFrame, direct: DataFrame, reached: DataFrame, group: str = "Ontology", rsd: float = 0.01
-) -> DataFrame:
+def expanded_pairs(instance_rows: DataFrame, ancestors: DataFrame) -> DataFrame:
+    """(IRI, record_id) of instances typed by a term or a subclass, not deduplicated."""
+    typed = instance_rows.select(F.col("term_iri").alias("desc_iri"), "record_id")
+    return typed.join(ancestors, "desc_iri").select("IRI", "record_id")
+
+
+def approx_term_reach(terms: DataFrame, direct: DataFrame, reached: DataFrame, rsd: float = 0.01) -> DataFrame:
     """(IRI, estimate): approximate distinct records at or below each term (HyperLogLog++).
 
-    The sketch is merged map-side, so no (term, record) pair is shuffled.
+    ``direct`` and ``reached`` are (IRI, record_id) rows with repeats allowed.
+    The sketches are merged map-side, so no (term, record) pair is shuffled
+    and no exact distinct is computed.
     """
     both = direct.select("IRI", "record_id").unionByName(reached.select("IRI", "record_id"))
     est = both.groupBy("IRI").agg(F.approx_count_distinct("record_id", rsd).alias("estimate"))

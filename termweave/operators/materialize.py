@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,24 +11,18 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage."""
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    The result is a leaf of every later plan, so iterative jobs keep plans of
+    constant size, and a lost executor recomputes nothing before this point.
+    """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def round_result(df: DataFrame, round_no: int, checkpoint_every: int = 4) -> tuple[DataFrame, int]:
-    """Materialise one round of an iterative job and return it with its row count.
-
-    Rounds are kept in memory (spilling to disk) and every
-    ``checkpoint_every``-th round is also written to the checkpoint folder,
-    so lineage never grows beyond a few rounds: a lost executor recomputes
-    at most that many rounds.  One job per round computes both the data and
-    its count.
-    """
-    if round_no % checkpoint_every == 0:
-        out = checkpointed(df)
-    else:
-        out = df.persist(StorageLevel.MEMORY_AND_DISK)
+def round_result(df: DataFrame) -> tuple[DataFrame, int]:
+    """Materialise one round of an iterative job; returns it with its row count."""
+    out = checkpointed(df)
     return out, out.count()
 
 

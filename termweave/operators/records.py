@@ -7,10 +7,12 @@ single id holding a large share of the rows never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.functions.text import publication_id
+from termweave.operators.materialize import checkpointed
+from termweave.sources import sinks
 
 EXPRESSION_STUDY_MARK = "eqtl-a"
 UNKNOWN_PMIDS = ("nan", "0")
@@ -51,23 +53,60 @@ def current_records(records: DataFrame, columns=CURRENT_COLUMNS) -> DataFrame:
     return agg.select(*[F.col("id") if c == "id" else F.col(f"v.{c}").alias(c) for c in columns], "version_count")
 
 
-def merge_current(state: DataFrame, batch: DataFrame, columns=CURRENT_COLUMNS) -> DataFrame:
-    """Fold new snapshot rows into a current-records table.
+def snapshot_ledger(batch: DataFrame) -> DataFrame:
+    """(id, fetched_at, rows): how many rows each snapshot holds for each kept id."""
+    return (
+        without_expression_studies(batch)
+        .groupBy("id", "fetched_at")
+        .agg(F.count(F.lit(1)).cast("long").alias("rows"))
+    )
+
 
-    ``state`` has ``columns`` + version_count; ``batch`` holds raw rows.  The
-    newest version wins and counts add up, so the result equals
-    :func:`current_records` over all rows seen.
+def merge_current(state: DataFrame, ledger: DataFrame, batch: DataFrame, columns=CURRENT_COLUMNS):
+    """Fold snapshot rows into a current-records table; returns (new state, new ledger).
+
+    ``state`` has ``columns`` + version_count; ``ledger`` holds the
+    (id, fetched_at, rows) snapshots already merged, and ``batch`` raw rows.
+    A snapshot of an id already in the ledger is skipped, so replaying
+    snapshots, or merging them in another order, gives the same table.  The
+    newest version wins (updated_at, then fetched_at); version_count is the
+    number of rows of all merged snapshots of the id.
     """
     rest = [c for c in columns if c not in ("id", "updated_at", "fetched_at")]
-    incoming = current_records(batch, columns)
+    fresh_keys = snapshot_ledger(batch).join(ledger.select("id", "fetched_at"), ["id", "fetched_at"], "left_anti")
+    fresh = without_expression_studies(batch).join(fresh_keys.select("id", "fetched_at"), ["id", "fetched_at"], "left_semi")
+    incoming = current_records(fresh, columns)
     both = state.select(*columns, "version_count").unionByName(incoming.select(*columns, "version_count"))
     agg = both.groupBy("id").agg(
         F.max(F.struct("updated_at", "fetched_at", *rest)).alias("v"), F.sum("version_count").alias("version_count")
     )
-    return agg.select(
+    merged = agg.select(
         *[F.col("id") if c == "id" else F.col(f"v.{c}").alias(c) for c in columns],
         F.col("version_count").cast("long").alias("version_count"),
     )
+    return merged, ledger.unionByName(fresh_keys)
+
+
+def upsert_snapshots(spark: SparkSession, batch: DataFrame, db_dir: str, columns=CURRENT_COLUMNS) -> DataFrame:
+    """Merge ``batch`` into the current-records table of ``db_dir`` and publish a new version.
+
+    The table and its snapshot ledger are read at their newest versions
+    (empty when absent), merged, and written as new versions, so readers see
+    either the old or the new table, never a mix.
+    """
+    schema = current_records(batch, columns).schema
+    state_path = sinks.current_version(spark, db_dir, "current_records")
+    ledger_path = sinks.current_version(spark, db_dir, "snapshot_ledger")
+    state = spark.read.parquet(state_path) if state_path else spark.createDataFrame([], schema)
+    ledger = (
+        spark.read.parquet(ledger_path)
+        if ledger_path
+        else spark.createDataFrame([], "id string, fetched_at timestamp, rows long")
+    )
+    merged, new_ledger = merge_current(state, ledger, batch, columns)
+    path = sinks.write_table(merged, db_dir, "current_records")
+    sinks.write_table(new_ledger, db_dir, "snapshot_ledger")
+    return spark.read.parquet(path)
 
 
 def duplicate_ids(records: DataFrame) -> DataFrame:
@@ -123,6 +162,50 @@ def references(pmids: DataFrame, publications: DataFrame) -> DataFrame:
     return latest_publications(publications.join(pmids.select("pmid"), "pmid", "left_semi"))
 
 
+def append_new_references(spark: SparkSession, table_path: str, pmids: DataFrame, publications: DataFrame) -> int:
+    """Append details of ``pmids`` missing from the references table at ``table_path``.
+
+    Existing rows are never rewritten; returns the number of rows appended
+    (0 when every pmid is present already, so a rerun changes nothing).
+    """
+    existing = spark.read.parquet(table_path).select("pmid")
+    missing = pmids.select("pmid").distinct().join(existing, "pmid", "left_anti")
+    # materialised before the append, so the rows never depend on files being added
+    added = checkpointed(references(missing, publications))
+    n = added.count()
+    if n:
+        sinks.append_rows(added, table_path)
+    return n
+
+
 def record_batch(id_col: Column) -> Column:
     """The id up to, not including, its second '-' (the whole id with fewer)."""
     return F.substring_index(id_col, "-", 2)
+
+
+def records_per_publication(current: DataFrame, refs: DataFrame) -> DataFrame:
+    """(pmid, record_count, has_details) over current records with a known pmid.
+
+    The count is a partial aggregate, so the publication cited by a large
+    share of the records is combined map-side.
+    """
+    counts = (
+        current.where(~F.col("pmid").isin(*UNKNOWN_PMIDS))
+        .groupBy("pmid")
+        .agg(F.count(F.lit(1)).cast("long").alias("record_count"))
+    )
+    known = refs.select("pmid", F.lit(True).alias("has_details"))
+    return counts.join(known, "pmid", "left").select(
+        "pmid", "record_count", F.coalesce("has_details", F.lit(False)).alias("has_details")
+    )
+
+
+def coverage_by_batch(current: DataFrame, mapped_ids: DataFrame) -> DataFrame:
+    """(batch, records, mapped, coverage): share of current records with an accepted mapping."""
+    flags = mapped_ids.select("id").distinct().withColumn("is_mapped", F.lit(1))
+    rows = current.select("id").join(flags, "id", "left").withColumn("batch", record_batch(F.col("id")))
+    agg = rows.groupBy("batch").agg(
+        F.count(F.lit(1)).cast("long").alias("records"),
+        F.coalesce(F.sum("is_mapped"), F.lit(0)).cast("long").alias("mapped"),
+    )
+    return agg.select("batch", "records", "mapped", (F.col("mapped") / F.col("records")).cast("double").alias("coverage"))

@@ -58,6 +58,17 @@ class Inputs:
     def catalog(self) -> DataFrame:
         return self.tables.ontology_catalog
 
+    def mappings_of(self, ontology: str) -> DataFrame:
+        """Mapping rows pointing into one ontology (acronym compared exactly)."""
+        return self.mappings.where(F.col("Ontology") == F.lit(ontology))
+
+    def catalog_acronyms(self, max_rows: int = 10_000) -> list[str]:
+        """Acronyms of the ontology catalog, a small fixed table (read with a row bound)."""
+        rows = self.catalog.select("acronym").limit(max_rows + 1).collect()
+        if len(rows) > max_rows:
+            raise ValueError(f"ontology catalog holds more than {max_rows} rows")
+        return sorted(r["acronym"] for r in rows)
+
     # identifiers
     @cached_property
     def registry(self) -> PrefixRegistry:
@@ -84,6 +95,10 @@ class Inputs:
     def class_iris(self) -> DataFrame:
         return terms.class_iris(self.statements, self.registry)
 
+    @cached_property
+    def class_table(self) -> DataFrame:
+        return terms.class_table(self.statements, self.registry)
+
     @cached_property
     def countable(self) -> DataFrame:
         return terms.countable_terms(self.statements, self.registry)
@@ -92,6 +107,10 @@ class Inputs:
     def synonyms(self) -> DataFrame:
         return terms.exact_synonyms(self.statements, self.registry)
 
+    @cached_property
+    def cross_references(self) -> DataFrame:
+        return terms.cross_references(self.statements, self.registry)
+
     @cached_property
     def parents(self) -> DataFrame:
         return hierarchy.direct_parents(self.asserted)
