@@ -23,7 +23,7 @@ def best_mappings(mappings: DataFrame, min_score: float = 0.6) -> DataFrame:
     """One mapping per SourceTermID: highest score at or above ``min_score``.
 
     Ties go to the smallest MappedTermIRI, then MappedTermCURIE, then
-    SourceTerm, nulls last.  The choice is a ``min`` over an ordering struct,
+    SourceTerm, then MappedTermLabel, nulls last.  The choice is a ``min`` over an ordering struct,
     a partial aggregate, so a record with many candidates is combined
     map-side.
     """
@@ -35,6 +35,7 @@ def best_mappings(mappings: DataFrame, min_score: float = 0.6) -> DataFrame:
         F.col("MappedTermCURIE").alias("curie"),
         F.col("SourceTerm").isNull().alias("t_null"),
         F.col("SourceTerm").alias("term"),
+        F.col("MappedTermLabel").isNull().alias("l_null"),
         F.col("MappedTermLabel").alias("label"),
     )
     best = ok.groupBy("SourceTermID").agg(F.min(key).alias("b"))

@@ -34,22 +34,33 @@ def ingest(records: DataFrame) -> DataFrame:
     return with_clean_pmid(without_expression_studies(records))
 
 
-def version_order(df: DataFrame) -> Column:
-    """Ordering of versions: newest updated_at, then newest fetched_at."""
-    return F.struct(F.col("updated_at"), F.col("fetched_at"))
+def version_order(columns) -> Column:
+    """Ordering struct of versions; its ``max`` is the version that wins.
+
+    Newest updated_at, then newest fetched_at.  Remaining ties (rows of one
+    snapshot time that still differ) go to set values over nulls, a known
+    pmid over 'nan' or '0', then the greater value, column by column.
+    """
+    fields = [F.col("updated_at"), F.col("fetched_at")]
+    for c in columns:
+        if c in ("id", "updated_at", "fetched_at"):
+            continue
+        fields.append(F.col(c).isNotNull().alias(f"{c}__set"))
+        if c == "pmid":
+            fields.append((~F.col(c).isin(*UNKNOWN_PMIDS)).alias("pmid__known"))
+        fields.append(F.col(c).alias(c))
+    return F.struct(*fields)
 
 
 def current_records(records: DataFrame, columns=CURRENT_COLUMNS) -> DataFrame:
     """One row per record id: the newest version, plus version_count.
 
-    ``max`` over a struct led by (updated_at, fetched_at) picks the newest
-    version deterministically; it is a partial aggregate, so hot ids are
-    combined map-side before the shuffle.
+    ``max`` over the ordering struct picks the newest version
+    deterministically; it is a partial aggregate, so hot ids are combined
+    map-side before the shuffle.
     """
     kept = ingest(records)
-    rest = [c for c in columns if c not in ("id", "updated_at", "fetched_at")]
-    best = F.max(F.struct("updated_at", "fetched_at", *rest)).alias("v")
-    agg = kept.groupBy("id").agg(best, F.count(F.lit(1)).alias("version_count"))
+    agg = kept.groupBy("id").agg(F.max(version_order(columns)).alias("v"), F.count(F.lit(1)).alias("version_count"))
     return agg.select(*[F.col("id") if c == "id" else F.col(f"v.{c}").alias(c) for c in columns], "version_count")
 
 
@@ -72,14 +83,11 @@ def merge_current(state: DataFrame, ledger: DataFrame, batch: DataFrame, columns
     newest version wins (updated_at, then fetched_at); version_count is the
     number of rows of all merged snapshots of the id.
     """
-    rest = [c for c in columns if c not in ("id", "updated_at", "fetched_at")]
     fresh_keys = snapshot_ledger(batch).join(ledger.select("id", "fetched_at"), ["id", "fetched_at"], "left_anti")
     fresh = without_expression_studies(batch).join(fresh_keys.select("id", "fetched_at"), ["id", "fetched_at"], "left_semi")
     incoming = current_records(fresh, columns)
     both = state.select(*columns, "version_count").unionByName(incoming.select(*columns, "version_count"))
-    agg = both.groupBy("id").agg(
-        F.max(F.struct("updated_at", "fetched_at", *rest)).alias("v"), F.sum("version_count").alias("version_count")
-    )
+    agg = both.groupBy("id").agg(F.max(version_order(columns)).alias("v"), F.sum("version_count").alias("version_count"))
     merged = agg.select(
         *[F.col("id") if c == "id" else F.col(f"v.{c}").alias(c) for c in columns],
         F.col("version_count").cast("long").alias("version_count"),

@@ -298,7 +298,7 @@ INHERITED_LOCATIONS_SQL = _with(
 BEST_MAPPINGS_SQL = """
 SELECT SourceTermID, SourceTerm, MappedTermLabel, MappedTermCURIE, MappedTermIRI, MappingScore FROM (
     SELECT *, row_number() OVER (PARTITION BY SourceTermID ORDER BY MappingScore DESC, MappedTermIRI,
-                                 MappedTermCURIE NULLS LAST, SourceTerm NULLS LAST) AS rn
+                                 MappedTermCURIE NULLS LAST, SourceTerm NULLS LAST, MappedTermLabel NULLS LAST) AS rn
     FROM trait_mappings WHERE MappingScore >= 0.6 AND MappedTermIRI IS NOT NULL)
 WHERE rn = 1"""
 
@@ -376,7 +376,7 @@ current_records AS (
         SELECT id, trait, {_PMID} AS pmid, sample_size, updated_at, fetched_at,
                count(*) OVER (PARTITION BY id) AS version_count,
                row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, fetched_at DESC, trait DESC NULLS LAST,
-                                  sample_size DESC NULLS LAST) AS rn
+                                  {_PMID} NOT IN ('nan', '0') DESC, {_PMID} DESC, sample_size DESC NULLS LAST) AS rn
         FROM study_records WHERE NOT contains(id, 'eqtl-a'))
     WHERE rn = 1)"""
 
