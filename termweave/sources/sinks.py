@@ -42,10 +42,18 @@ def _versions(spark: SparkSession, table_dir: str) -> list[str]:
     return sorted(out)
 
 
-def write_table(df: DataFrame, db_dir: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the new current version of table ``name``; returns the version path."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{int(time.time() * 1000) % 1000:03d}"
-    path = f"{db_dir.rstrip('/')}/{name}/v={stamp}-{uuid.uuid4().hex[:8]}"
+def write_table(
+    df: DataFrame, db_dir: str, name: str, partition_by: list[str] | None = None, version: str | None = None
+) -> str:
+    """Write ``df`` as the new current version of table ``name``; returns the version path.
+
+    ``version`` names the version explicitly (it must sort after earlier
+    ones); by default it is a UTC time stamp with a random suffix.
+    """
+    if version is None:
+        stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{int(time.time() * 1000) % 1000:03d}"
+        version = f"{stamp}-{uuid.uuid4().hex[:8]}"
+    path = f"{db_dir.rstrip('/')}/{name}/v={version}"
     writer = with_clean_names(df).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*[clean_column_name(c) for c in partition_by])
@@ -53,6 +61,11 @@ def write_table(df: DataFrame, db_dir: str, name: str, partition_by: list[str] |
     return path
 
 
+def has_version(spark: SparkSession, db_dir: str, name: str, version: str) -> bool:
+    """Whether table ``name`` has a committed version called ``version``."""
+    return f"v={version}" in _versions(spark, f"{db_dir.rstrip('/')}/{name}")
+
+
 def append_rows(df: DataFrame, version_path: str) -> None:
     """Add files with new rows to an existing table version (used for incremental updates)."""
     with_clean_names(df).write.mode("append").parquet(version_path)
