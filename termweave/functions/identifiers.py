@@ -114,9 +114,9 @@ class PrefixRegistry:
     def normalize(self, raw: Column) -> Column:
         """Normalised form of a raw node reference (inline registries only)."""
         cleaned = F.regexp_replace(raw, "[<>]", "")
-        single = self.compact(strip_ws(cleaned))
+        # one code path for single values and lists keeps a single copy of the compaction chain
         listed = F.array_join(F.transform(F.split(cleaned, ","), lambda x: self.compact(strip_ws(x))), ",")
-        return F.when(_needs_normalising(raw), F.when(cleaned.contains(","), listed).otherwise(single)).otherwise(raw)
+        return F.when(_needs_normalising(raw), listed).otherwise(raw)
 
     def normalized_values(self, values: DataFrame, col: str = "raw") -> DataFrame:
         """(raw, normalized) for the distinct values of ``values[col]``."""

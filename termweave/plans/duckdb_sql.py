@@ -557,3 +557,15 @@ SELECT acronym, coalesce(version, CASE WHEN is_primary THEN (
 FROM ontology_catalog
 UNION ALL
 SELECT 'Metadata', strftime(max(fetched_at), '%Y-%m-%dT%H:%M:%S') FROM study_records"""
+
+# ---- text mapping ---------------------------------------------------------------------------
+MAPPING_CANDIDATES_SQL = _with(r"""
+allowed AS (
+    SELECT * FROM labels
+    WHERE starts_with(IRI, 'http://purl.example.org/xfo/') OR starts_with(IRI, 'http://purl.example.org/obo/MONDO')
+       OR starts_with(IRI, 'http://purl.example.org/obo/HP') OR starts_with(IRI, 'http://www.example.net/ORDO')
+       OR starts_with(IRI, 'http://purl.example.org/obo/DOID'))
+SELECT DISTINCT IRI, Subject, Object AS text, 'label' AS kind FROM allowed
+UNION
+SELECT DISTINCT a.IRI, a.Subject, s.Object, 'synonym' FROM synonyms s JOIN allowed a ON a.Subject = s.Subject
+WHERE s.Object IS NOT NULL""")

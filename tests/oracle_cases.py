@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from termweave.plans import build, counts, ontology, records, search
+from termweave.plans import build, counts, ontology, records, search, text_mapping
 from termweave.plans import duckdb_sql as Q
 
 # name: (job, sql, sorted_by) -- sorted_by names a column the job's rows must be ordered by
@@ -66,4 +66,5 @@ CASES = {
     "combine_ontology_tables": (build.combine_ontology_tables, Q.COMBINED_LABELS_SQL, None),
     "write_version_info": (build.write_version_info, Q.VERSION_INFO_SQL, None),
     "build_search_database": (build.build_search_database, Q.LABELS_WITH_COUNTS_SQL, None),
+    "mapping_candidate_terms": (text_mapping.mapping_candidate_terms, Q.MAPPING_CANDIDATES_SQL, None),
 }
