@@ -1,11 +1,9 @@
 """Subclass hierarchy: edge tables, transitive closure and graph measures.
 
-The closure is computed by semi-naive breadth-first expansion: round k joins
-the pairs first reached at distance k with the edge table and keeps only
-pairs never seen before, so each pair is produced once, at its shortest
-distance.  Every round is checkpointed to reliable storage, so lineage stays
-one round deep and a lost executor only recomputes the current round.
-The loop ends on an empty frontier, which also makes cycles terminate.
+The closure is computed by path doubling over checkpointed rounds (see
+:func:`transitive_closure`); a single-source search by levels gives
+distances to one node.  Both loops end when a round adds nothing, which also
+makes cycles terminate.
 """
 
 from __future__ import annotations
@@ -41,40 +39,37 @@ def direct_parents(asserted: DataFrame) -> DataFrame:
     return pairs.join(counts, "Subject")
 
 
-def transitive_closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def transitive_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(Subject, Object, min_distance) for every path of one or more edges, plus (T, T, 0).
 
-    ``edges`` holds (Subject, Object) child -> parent pairs.  Round k extends
-    the pairs first reached in round k - 1 by one edge and keeps the pairs
-    not reached before, so min_distance is the round that found a pair.
+    ``edges`` holds (Subject, Object) child -> parent pairs.  Path doubling:
+    the pairs known so far, reflexive pairs included, are joined with
+    themselves and the smallest distance per pair kept, so round k finds
+    every pair whose shortest path has at most 2^k edges.  The loop stops on
+    a round that adds no pair (a longer shortest path would have a prefix
+    reaching a new pair), after about log2(depth) rounds.  Each round is
+    checkpointed, so plans stay small and a lost executor recomputes only
+    the current round.
     """
-    base, _ = round_result(edges.select("Subject", "Object").distinct())
-    step = broadcast_if_small(base.select(F.col("Subject").alias("via"), F.col("Object").alias("next")))
+    base = edges.select("Subject", "Object").distinct()
     nodes = base.select(F.col("Subject").alias("T")).union(base.select("Object")).distinct()
-    reflexive, _ = round_result(
+    seed = base.withColumn("d", F.lit(1)).unionByName(
         nodes.select(F.col("T").alias("Subject"), F.col("T").alias("Object"), F.lit(0).alias("d"))
     )
-    first, n = round_result(
-        base.join(reflexive.select("Subject", "Object"), ["Subject", "Object"], "left_anti").withColumn("d", F.lit(1))
-    )
-    found = [reflexive, first]
-    frontier = first
-    rounds = 1
-    while rounds < max_rounds and n > 0:
-        rounds += 1
-        known = reduce(DataFrame.unionByName, [f.select("Subject", "Object") for f in found])
-        reached = (
-            frontier.join(step, frontier.Object == step.via)
-            .select("Subject", F.col("next").alias("Object"))
-            .distinct()
-            .join(known, ["Subject", "Object"], "left_anti")
-            .withColumn("d", F.lit(rounds))
+    reach, n = round_result(seed.groupBy("Subject", "Object").agg(F.min("d").alias("d")))
+    for _ in range(max_rounds):
+        left = reach.select("Subject", F.col("Object").alias("via"), F.col("d").alias("d1"))
+        right = reach.select(F.col("Subject").alias("via"), "Object", F.col("d").alias("d2"))
+        doubled = (
+            left.join(right, "via")
+            .groupBy("Subject", "Object")
+            .agg(F.min(F.col("d1") + F.col("d2")).alias("d"))
         )
-        frontier, n = round_result(reached)
-        found.append(frontier)
-    return reduce(DataFrame.unionByName, found).select(
-        "Subject", "Object", F.col("d").cast("int").alias("min_distance")
-    )
+        reach, m = round_result(doubled)
+        if m == n:
+            break
+        n = m
+    return reach.select("Subject", "Object", F.col("d").cast("int").alias("min_distance"))
 
 
 def distances_to(edges: DataFrame, root: str, max_rounds: int = 10_000) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +22,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def round_result(df: DataFrame) -> tuple[DataFrame, int]:
-    """Materialise one round of an iterative job; returns it with its row count."""
-    out = checkpointed(df)
-    return out, out.count()
+    """Materialise one round of an iterative job; returns it with its row count.
+
+    The round is computed once: cached while it is counted and written to the
+    checkpoint folder, then read back from there as a leaf of later plans.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = cached.count()
+    out = checkpointed(cached)
+    cached.unpersist()
+    return out, n
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

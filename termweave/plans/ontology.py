@@ -113,8 +113,12 @@ def multi_parent_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 def term_depth(spark: SparkSession, folder: str, root: str = DEFAULT_ROOT) -> DataFrame:
     """Shortest distance of every hierarchy node to the root."""
-    inp = Inputs(spark, folder)
-    return hierarchy.distances_to(hierarchy.closure_input(inp.asserted), root)
+    closure = Inputs(spark, folder).closure
+    terms = closure.select(F.col("Subject").alias("term")).distinct()
+    depth = closure.where(F.col("Object") == F.lit(root)).select(
+        F.col("Subject").alias("term"), F.col("min_distance").alias("depth")
+    )
+    return terms.join(depth, "term", "left").select("term", "depth")
 
 
 def term_descendant_counts(spark: SparkSession, folder: str) -> DataFrame:
