@@ -7,13 +7,17 @@ are term frequency times a smoothed inverse document frequency over the term
 texts, and every vector is scaled to unit length, so the score of a pair is
 their cosine similarity.
 
-Scoring never pairs every trait with every term text.  Each term text is
-indexed only under its rarer 3-grams: its most common 3-grams are left out
-of the index as long as their joint weight stays below the score threshold.
-A pair that shares no indexed 3-gram then scores below the threshold, so
-joining traits with the index finds every pair that can qualify, and those
-pairs are scored exactly over all their shared 3-grams.  The 3-grams shared
-by most texts, the hot keys of the join, are exactly the ones left out.
+Scoring never pairs every trait with every term text (prefix filtering).
+All 3-grams are ranked in one global order, most common among the term
+texts last.  Every vector, trait or term text, keeps only its rarer 3-grams:
+from the common end, 3-grams are left out while their joint weight (the root
+of the sum of squared weights) stays below the score threshold.  If a trait
+and a term text share no kept 3-gram, each shared 3-gram lies in the left-out
+tail of the side whose tail starts earlier in the global order, so their
+score is below the threshold.  Joining kept 3-grams therefore finds every
+pair that can qualify; those pairs are then scored exactly over all their
+shared 3-grams.  The 3-grams shared by most texts, the hot keys of the join,
+are exactly the ones left out.
 """
 
 from __future__ import annotations
@@ -69,12 +73,12 @@ def unit_vectors(tf: DataFrame, idf: DataFrame, key: str, unseen: Column) -> Dat
     return weighted.join(norms, key).select(key, "gram", "df", (F.col("w") / F.col("norm")).alias("w"))
 
 
-def prefix_index(vectors: DataFrame, key: str, threshold: float) -> DataFrame:
-    """(gram, key) rows of the 3-grams each document is indexed under.
+def kept_grams(vectors: DataFrame, key: str, threshold: float) -> DataFrame:
+    """(gram, key) rows of the 3-grams each vector keeps for the candidate join.
 
-    Per document, 3-grams are taken from the most common down; they are left
-    out while the sum of their squared weights stays below threshold², and
-    every other 3-gram is indexed.
+    Per vector, 3-grams are taken in the global order from the most common
+    (df over the term texts, ties by the 3-gram); they are left out while the
+    sum of their squared weights stays below threshold², and the rest is kept.
     """
     order = Window.partitionBy(key).orderBy(F.col("df").desc(), F.col("gram"))
     running = vectors.withColumn("cum", F.sum(F.col("w") * F.col("w")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
@@ -99,8 +103,9 @@ def best_matches(
     )
     # a pair rounding up to the threshold must not be lost: index with a slightly lower bound
     bound = max(threshold - 0.5 * 10 ** (-SCORE_DECIMALS), 0.0)
-    index = prefix_index(d_vec, d_key, bound)
-    pairs = q_vec.select(q_key, "gram").join(index, "gram").select(q_key, d_key).distinct()
+    index = kept_grams(d_vec, d_key, bound)
+    probes = kept_grams(q_vec, q_key, bound)
+    pairs = probes.join(index, "gram").select(q_key, d_key).distinct()
     scored = (
         pairs.join(q_vec.select(q_key, "gram", F.col("w").alias("wq")), q_key)
         .join(d_vec.select(d_key, "gram", F.col("w").alias("wd")), [d_key, "gram"])
