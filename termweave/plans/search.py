@@ -125,12 +125,18 @@ def search_records_batch(spark: SparkSession, folder: str, out_dir: str | None =
     """Every logged search request answered once, with result rows and per-request summaries exported.
 
     Result rows are computed and exported once per distinct (term, mode),
-    however many requests ask for it; the summary holds one row per request.
+    however many requests ask for it, with term and mode in every row; the
+    summary holds one row per request, naming its mode even when it found
+    nothing.
     """
     inp = Inputs(spark, folder)
     requests = distinct_requests(inp.search_requests).persist()
-    answered = answer_requests(inp, requests).persist()
     rows = S.search_many(inp.mappings, requests.select("term", "mode").distinct(), inp.asserted, inp.entailed)
+    rows = rows.persist()
+    counts = rows.groupBy("term", "mode").agg(F.count(F.lit(1)).alias("n"))
+    answered = requests.join(counts, ["term", "mode"], "left").select(
+        "request_id", "term", "mode", F.coalesce("n", F.lit(0)).cast("long").alias("result_count")
+    )
     out = out_dir or work_dir(spark, "search-batch")
     summary = answered.select(
         "request_id",
@@ -140,7 +146,8 @@ def search_records_batch(spark: SparkSession, folder: str, out_dir: str | None =
         (F.col("mode") == S.DIRECT).alias("direct_subclasses_only"),
         "result_count",
     )
-    sinks.export_tsv(rows.orderBy("term", "mode", "RecordID"), f"{out}/results", partition_by=["term", "mode"])
+    # one folder per mode; within it the rows of each term form one run sorted by record id
+    sinks.export_tsv(rows.orderBy("mode", "term", "RecordID"), f"{out}/results", partition_by=["mode"])
     sinks.export_tsv(summary.orderBy("request_id"), f"{out}/summary")
     return answered
 
