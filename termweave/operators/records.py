@@ -151,10 +151,15 @@ def cited_pmids(records: DataFrame) -> DataFrame:
 
 
 def latest_publications(publications: DataFrame) -> DataFrame:
-    """One publication row per pmid: latest fetched_at, ties by smallest title."""
-    newest = publications.groupBy("pmid").agg(F.max("fetched_at").alias("fetched_at"))
-    rows = publications.join(newest, ["pmid", "fetched_at"], "left_semi")
-    best = rows.groupBy("pmid").agg(F.min(F.struct("title", "journal", "abstract", "year", "url")).alias("p"))
+    """One publication row per pmid: latest fetched_at, ties by smallest title.
+
+    A single partial aggregate: ``min_by`` with the key (newest first, then
+    title) keeps one candidate per pmid and partition before the shuffle.
+    """
+    key = F.struct((-F.unix_micros(F.col("fetched_at"))).alias("newest"), F.col("title"))
+    best = publications.groupBy("pmid").agg(
+        F.min_by(F.struct("title", "journal", "abstract", "year", "url"), key).alias("p")
+    )
     return best.select(
         "pmid",
         F.col("p.journal").alias("Journal"),
