@@ -569,3 +569,10 @@ SELECT DISTINCT IRI, Subject, Object AS text, 'label' AS kind FROM allowed
 UNION
 SELECT DISTINCT a.IRI, a.Subject, s.Object, 'synonym' FROM synonyms s JOIN allowed a ON a.Subject = s.Subject
 WHERE s.Object IS NOT NULL""")
+
+CLOSURE_VS_ENTAILMENT_SQL = _with("""
+computed AS (SELECT Subject, Object FROM closure WHERE Object <> 'owl:Thing'),
+stated AS (SELECT Subject, Object FROM entailed WHERE Object <> 'owl:Thing')
+SELECT Subject, Object, 'asserted_only' AS status FROM (SELECT * FROM computed EXCEPT SELECT * FROM stated)
+UNION ALL
+SELECT Subject, Object, 'entailed_only' FROM (SELECT * FROM stated EXCEPT SELECT * FROM computed)""")

@@ -101,6 +101,24 @@ def compute_subclass_closure(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).closure
 
 
+def closure_vs_entailment(spark: SparkSession, folder: str) -> DataFrame:
+    """Subclass pairs on which the computed asserted closure and the reasoner's table disagree.
+
+    status 'asserted_only': the asserted hierarchy implies the pair but the
+    entailed table lacks it (a stale or partial entailment table);
+    'entailed_only': the reasoner entails a pair the asserted edges do not
+    imply (expected for defined classes, suspicious in bulk).  Pairs into
+    owl:Thing are left out, since the closure treats it as an ordinary node
+    that few terms assert.
+    """
+    inp = Inputs(spark, folder)
+    computed = inp.closure.select("Subject", "Object").where(F.col("Object") != hierarchy.OWL_THING)
+    stated = inp.entailed.select("Subject", "Object").where(F.col("Object") != hierarchy.OWL_THING)
+    only_asserted = computed.join(stated, ["Subject", "Object"], "left_anti").withColumn("status", F.lit("asserted_only"))
+    only_entailed = stated.join(computed, ["Subject", "Object"], "left_anti").withColumn("status", F.lit("entailed_only"))
+    return only_asserted.unionByName(only_entailed)
+
+
 def direct_parents(spark: SparkSession, folder: str) -> DataFrame:
     """Named direct parents of every term, with the parent count."""
     return Inputs(spark, folder).parents

@@ -98,3 +98,26 @@ def build_search_database_with_text_mapping(
     inp = Inputs(spark, folder)
     mapped = map_records(inp, inp.current_records.select("id", "trait"), min_score).drop("Ontology")
     return build_database(inp, mapped, out_dir or work_dir(spark, "search-db-text"))
+
+
+def text_mapping_agreement(spark: SparkSession, folder: str, min_score: float = BUILD_MIN_SCORE) -> DataFrame:
+    """How often the text mapper's term equals the external mapper's best candidate, per score bin.
+
+    Over current records that both mappers map (external best at or above
+    ``min_score``): per 0.05-wide bin of the text mapper's score, the
+    records, those where both chose the same term, and their share.
+    """
+    from termweave.operators import mappings as M
+
+    inp = Inputs(spark, folder)
+    ours = map_records(inp, inp.current_records.select("id", "trait"), min_score).select(
+        "SourceTermID", F.col("MappedTermCURIE").alias("ours"), "MappingScore"
+    )
+    theirs = M.best_mappings(inp.mappings, min_score).select("SourceTermID", F.col("MappedTermCURIE").alias("theirs"))
+    both = ours.join(theirs, "SourceTermID")
+    bins = F.round(F.least(F.floor(F.col("MappingScore") * 20), F.lit(19)) / 20.0, 2)
+    agg = both.groupBy(bins.alias("bin_low")).agg(
+        F.count(F.lit(1)).cast("long").alias("records"),
+        F.sum(F.when(F.col("ours") == F.col("theirs"), 1).otherwise(0)).cast("long").alias("agreeing"),
+    )
+    return agg.select("bin_low", "records", "agreeing", (F.col("agreeing") / F.col("records")).alias("agreement"))
