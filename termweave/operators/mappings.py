@@ -206,13 +206,13 @@ def unresolvable(mappings: DataFrame, classes: DataFrame) -> DataFrame:
     """(SourceTermID, MappedTermIRI, reason, row_count) of mappings to no current term.
 
     ``classes`` has (IRI, deprecated).  Each distinct IRI value is resolved
-    once; the verdict is joined back to the (record, value) pairs.
+    once; the resolution is joined back to the (record, value) pairs.
     """
     pairs = mappings.groupBy("SourceTermID", "MappedTermIRI").agg(F.count(F.lit(1)).alias("row_count"))
     values = mappings.select("MappedTermIRI").where(F.col("MappedTermIRI").isNotNull()).distinct()
     pieces = split_pieces(values.withColumn("SourceTermID", F.col("MappedTermIRI")), keep=["SourceTermID"])
     known = classes.where(F.col("IRI").isNotNull()).groupBy("IRI").agg(F.max("deprecated").alias("deprecated"))
-    verdict = (
+    resolution = (
         pieces.join(known, pieces.MappedTermIRI == known.IRI, "left")
         .groupBy(F.col("SourceTermID").alias("value"))
         .agg(
@@ -220,7 +220,7 @@ def unresolvable(mappings: DataFrame, classes: DataFrame) -> DataFrame:
             F.max(F.coalesce(F.col("deprecated"), F.lit(False))).alias("dep"),
         )
     )
-    joined = pairs.join(verdict, pairs.MappedTermIRI == verdict.value, "left")
+    joined = pairs.join(resolution, pairs.MappedTermIRI == resolution.value, "left")
     reason = (
         F.when(F.col("MappedTermIRI").isNull(), "null_term")
         .when(F.col("unknown"), "unknown_term")

@@ -335,14 +335,14 @@ pieces AS (
 known AS (
     SELECT c.iri, bool_or(c.curie IN (SELECT Subject FROM deprecated_classes)) AS dep FROM class_iri c
     WHERE c.iri IS NOT NULL GROUP BY c.iri),
-verdict AS (
+resolution AS (
     SELECT p.MappedTermIRI, bool_or(k.iri IS NULL) AS unknown, bool_or(coalesce(k.dep, false)) AS dep
     FROM pieces p LEFT JOIN known k ON p.iri = k.iri GROUP BY p.MappedTermIRI),
 judged AS (
     SELECT p.SourceTermID, p.MappedTermIRI, p.row_count,
            CASE WHEN p.MappedTermIRI IS NULL THEN 'null_term' WHEN v.unknown THEN 'unknown_term'
                 WHEN v.dep THEN 'deprecated_term' END AS reason
-    FROM pairs p LEFT JOIN verdict v ON p.MappedTermIRI = v.MappedTermIRI)
+    FROM pairs p LEFT JOIN resolution v ON p.MappedTermIRI = v.MappedTermIRI)
 SELECT SourceTermID, MappedTermIRI, reason, row_count FROM judged WHERE reason IS NOT NULL""")
 
 SCORE_HISTOGRAM_SQL = """

@@ -61,11 +61,6 @@ def write_table(
     return path
 
 
-def has_version(spark: SparkSession, db_dir: str, name: str, version: str) -> bool:
-    """Whether table ``name`` has a committed version called ``version``."""
-    return f"v={version}" in _versions(spark, f"{db_dir.rstrip('/')}/{name}")
-
-
 def append_rows(df: DataFrame, version_path: str) -> None:
     """Add files with new rows to an existing table version (used for incremental updates)."""
     with_clean_names(df).write.mode("append").parquet(version_path)
