@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +70,17 @@ class Inputs:
             raise ValueError(f"ontology catalog holds more than {max_rows} rows")
         return sorted(r["acronym"] for r in rows)
 
+    def keep_ontology_tables(self) -> "Inputs":
+        """Persist the derived ontology tables a multi-step job reads many times.
+
+        They are dimension tables (one row per term or edge), small next to
+        the record and mapping tables, and each is otherwise recomputed from
+        the triples by every step that reads it.
+        """
+        for df in (self.asserted, self.entailed, self.labels, self.synonyms, self.class_iris):
+            df.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
     # identifiers
     @cached_property
     def registry(self) -> PrefixRegistry:
