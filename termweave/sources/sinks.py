@@ -79,6 +79,12 @@ def read_current(spark: SparkSession, db_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_tsv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a tab-separated export with a header line (all columns strings unless ``schema`` is given)."""
+    reader = spark.read.option("sep", "\t").option("header", True)
+    return (reader.schema(schema) if schema is not None else reader).csv(path)
+
+
 def export_tsv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a tab-separated export with a header line into a new folder."""
     writer = df.write.mode("errorifexists").option("sep", "\t").option("header", True)

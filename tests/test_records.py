@@ -21,6 +21,7 @@ def _rows(spark, rows):
 
 
 def _snapshots(spark):
+    # made-up snapshots: a repeated row, a newer version of a-1, pmid 0 and an expression study
     first = _rows(spark, [
         {"id": "a-1", "trait": "old", "pmid": 1.0, "updated_at": T0, "fetched_at": T0},
         {"id": "a-1", "trait": "old", "pmid": 1.0, "updated_at": T0, "fetched_at": T0},

@@ -41,6 +41,6 @@ def test_tables_are_replaced_as_a_whole_and_names_cleaned(spark):
 def test_tsv_export_has_header_and_tabs(spark):
     out = tempfile.mkdtemp(prefix="tw-tsv-") + "/export"
     sinks.export_tsv(spark.createDataFrame([("a b", 1.5)], "RecordTrait string, MappingConfidence double").coalesce(1), out)
-    back = spark.read.option("sep", "\t").option("header", True).csv(out)
+    back = sinks.read_tsv(spark, out)
     assert back.columns == ["RecordTrait", "MappingConfidence"]
     assert [tuple(r) for r in back.collect()] == [("a b", "1.5")]
