@@ -83,6 +83,34 @@ def search_counts(mappings: DataFrame, requests: DataFrame, asserted: DataFrame,
     )
 
 
+def rows_per_term(mappings: DataFrame) -> DataFrame:
+    """(match, n): distinct result rows of the mappings of each term id.
+
+    Result rows carry the term id, so the rows found through different terms
+    never coincide: a search's count is the sum of ``n`` over its matching
+    terms.  One aggregation over the mappings serves any number of searches.
+    """
+    return (
+        result_rows(mappings.where(F.col("MappedTermCURIE").isNotNull()))
+        .distinct()
+        .groupBy(F.col("OntologyTermID").alias("match"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def search_counts_from(per_term: DataFrame, requests: DataFrame, asserted: DataFrame, entailed: DataFrame) -> DataFrame:
+    """(term, mode, result_count) of every distinct requested search, from :func:`rows_per_term`."""
+    matches = matching_terms(requests, asserted, entailed)
+    counts = (
+        matches.join(per_term, "match", "left")
+        .groupBy("term", "mode")
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("result_count"))
+    )
+    return requests.select("term", "mode").distinct().join(counts, ["term", "mode"], "left").select(
+        "term", "mode", F.coalesce("result_count", F.lit(0)).cast("long").alias("result_count")
+    )
+
+
 def search_terms(mappings: DataFrame, terms: DataFrame) -> DataFrame:
     """Distinct result rows of mappings whose CURIE is in ``terms`` (column ``match``), sorted."""
     hits = mappings.join(terms.select("match").distinct(), mappings.MappedTermCURIE == F.col("match"), "left_semi")

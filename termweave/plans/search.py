@@ -56,7 +56,7 @@ def _requests(spark: SparkSession, terms) -> DataFrame:
 def search_mode_counts(spark: SparkSession, folder: str, terms=DEFAULT_TERMS) -> DataFrame:
     """Result counts of every listed term in each of the three search modes."""
     inp = Inputs(spark, folder)
-    return S.search_counts(inp.mappings, _requests(spark, terms), inp.asserted, inp.entailed)
+    return S.search_counts_from(S.rows_per_term(inp.mappings), _requests(spark, terms), inp.asserted, inp.entailed)
 
 
 def export_searches(rows: DataFrame, summary: DataFrame, out_dir: str) -> None:
@@ -113,9 +113,14 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def answer_requests(inp: Inputs, requests: DataFrame) -> DataFrame:
-    """(request_id, term, mode, result_count) for deduplicated requests."""
-    counts = S.search_counts(inp.mappings, requests.select("term", "mode"), inp.asserted, inp.entailed)
+def answer_requests(inp: Inputs, requests: DataFrame, per_term: DataFrame | None = None) -> DataFrame:
+    """(request_id, term, mode, result_count) for deduplicated requests.
+
+    ``per_term`` (from :func:`termweave.operators.search.rows_per_term`) can
+    be computed once and reused for many batches of requests.
+    """
+    per_term = S.rows_per_term(inp.mappings) if per_term is None else per_term
+    counts = S.search_counts_from(per_term, requests.select("term", "mode"), inp.asserted, inp.entailed)
     return requests.join(counts, ["term", "mode"], "left").select(
         "request_id", "term", "mode", F.coalesce("result_count", F.lit(0)).cast("long").alias("result_count")
     )
