@@ -27,9 +27,11 @@ def round_result(df: DataFrame) -> tuple[DataFrame, int]:
     The round is computed once: cached while it is counted and written to the
     checkpoint folder, then read back from there as a leaf of later plans.
     """
+    checkpoint_root(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = cached.count()
-    out = checkpointed(cached)
+    # the count computes the round into the cache; the checkpoint files are then written from the cache
+    out = cached.checkpoint(eager=False)
+    n = out.count()
     cached.unpersist()
     return out, n
 
