@@ -113,6 +113,25 @@ def instances(pieces: DataFrame, group: str | None = None) -> DataFrame:
     return plain.unionByName(keyed)
 
 
+def typed_instances(pieces: DataFrame, group: str | None = None) -> DataFrame:
+    """([group,] record_id, term_iri) of the instances of :func:`instances`, without their labels.
+
+    Counting needs only which term types each instance, so the labels of
+    URL-keyed records are not collected.
+    """
+    g = [group] if group else []
+    plain = pieces.where(~is_url_id() | F.col("SourceTermID").isNull()).select(
+        *g, F.col("SourceTermID").alias("record_id"), F.col("MappedTermIRI").alias("term_iri")
+    )
+    keyed = (
+        pieces.where(is_url_id())
+        .groupBy(*g, "SourceTermID")
+        .agg(F.min(F.struct((-F.col("MappingScore")).alias("s"), "piece_index", "MappedTermIRI")).alias("first"))
+        .select(*g, F.col("SourceTermID").alias("record_id"), F.col("first.MappedTermIRI").alias("term_iri"))
+    )
+    return plain.unionByName(keyed)
+
+
 def direct_pairs(mappings: DataFrame, group: str) -> DataFrame:
     """Distinct ([group], IRI, record) pairs of mapping rows, IRI compared as a whole string."""
     return (

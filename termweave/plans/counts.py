@@ -40,7 +40,7 @@ def mapping_instances(spark: SparkSession, folder: str, ontology: str | None = N
 def _counts(inp: Inputs, rows: DataFrame, groups: list[str]) -> DataFrame:
     """(Ontology, IRI, Direct, Inherited) for every countable IRI and every group."""
     direct = M.direct_pairs(rows, "Ontology")
-    inst = M.instances(M.split_known(rows, inp.class_iris, keep=["Ontology", "SourceTermID", "SourceTerm", "MappingScore"]), "Ontology")
+    inst = M.typed_instances(M.split_known(rows, inp.class_iris, keep=["Ontology", "SourceTermID", "MappingScore"]), "Ontology")
     reached = M.reached_pairs(inst, inp.closure_iris, "Ontology")
     return M.term_counts(inp.countable, groups, direct, reached, "Ontology")
 
@@ -97,7 +97,7 @@ def approx_distinct_records_per_term(spark: SparkSession, folder: str, ontology:
     direct = rows.where(F.col("MappedTermIRI").isNotNull()).select(
         F.col("MappedTermIRI").alias("IRI"), F.col("SourceTermID").alias("record_id")
     )
-    inst = M.instances(M.split_known(rows, inp.class_iris))
+    inst = M.typed_instances(M.split_known(rows, inp.class_iris, keep=["SourceTermID", "MappingScore"]))
     reached = M.expanded_pairs(inst, inp.closure_iris)
     return M.approx_term_reach(inp.countable, direct, reached)
 

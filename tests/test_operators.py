@@ -196,3 +196,18 @@ def test_score_histogram_puts_one_in_the_last_bin(spark):
     got = sorted(tuple(r) for r in mappings.score_histogram(df).collect())
     assert got == [("X", 0.3, 1, 1), ("X", 0.95, 2, 2)]
     assert not any(math.isnan(r[1]) for r in got)
+
+
+def test_typed_instances_match_full_instances(spark):
+    # made-up mapping pieces: a URL-keyed record with three rows and two plain records
+    rows = [
+        ("http://rec.example/9", "a", "http://t/5", 0.7, 2),
+        ("http://rec.example/9", "b", "http://t/4", 0.7, 1),
+        ("http://rec.example/9", None, "http://t/1", 0.6, 1),
+        ("p-1", "c", "http://t/2", 0.9, 1),
+        ("p-1", "c", "http://t/3", 0.9, 2),
+    ]
+    df = spark.createDataFrame(rows, "SourceTermID string, SourceTerm string, MappedTermIRI string, MappingScore double, piece_index int")
+    full = sorted((r.record_id, r.term_iri) for r in mappings.instances(df).collect())
+    typed = sorted(tuple(r) for r in mappings.typed_instances(df).collect())
+    assert typed == full == [("http://rec.example/9", "http://t/4"), ("p-1", "http://t/2"), ("p-1", "http://t/3")]
