@@ -105,19 +105,36 @@ def text_mapping_agreement(spark: SparkSession, folder: str, min_score: float =
 
     Over current records that both mappers map (external best at or above
     ``min_score``): per 0.05-wide bin of the text mapper's score, the
-    records, those where both chose the same term, and their share.
+    records, those where both chose the same term, and their share; and the
+    same for the terms' labels compared in normal form, since several terms
+    can carry one label text and text alone cannot tell them apart.
     """
     from termweave.operators import mappings as M
 
     inp = Inputs(spark, folder)
     ours = map_records(inp, inp.current_records.select("id", "trait"), min_score).select(
-        "SourceTermID", F.col("MappedTermCURIE").alias("ours"), "MappingScore"
+        "SourceTermID",
+        F.col("MappedTermCURIE").alias("ours"),
+        SIM.normalised_text(F.col("MappedTermLabel")).alias("our_text"),
+        "MappingScore",
+    )
+    theirs = M.best_mappings(inp.mappings, min_score).select(
+        "SourceTermID",
+        F.col("MappedTermCURIE").alias("theirs"),
+        SIM.normalised_text(F.col("MappedTermLabel")).alias("their_text"),
     )
-    theirs = M.best_mappings(inp.mappings, min_score).select("SourceTermID", F.col("MappedTermCURIE").alias("theirs"))
     both = ours.join(theirs, "SourceTermID")
     bins = F.round(F.least(F.floor(F.col("MappingScore") * 20), F.lit(19)) / 20.0, 2)
     agg = both.groupBy(bins.alias("bin_low")).agg(
         F.count(F.lit(1)).cast("long").alias("records"),
         F.sum(F.when(F.col("ours") == F.col("theirs"), 1).otherwise(0)).cast("long").alias("agreeing"),
+        F.sum(F.when(F.col("our_text") == F.col("their_text"), 1).otherwise(0)).cast("long").alias("agreeing_text"),
+    )
+    return agg.select(
+        "bin_low",
+        "records",
+        "agreeing",
+        (F.col("agreeing") / F.col("records")).alias("agreement"),
+        "agreeing_text",
+        (F.col("agreeing_text") / F.col("records")).alias("text_agreement"),
     )
-    return agg.select("bin_low", "records", "agreeing", (F.col("agreeing") / F.col("records")).alias("agreement"))
