@@ -576,3 +576,15 @@ stated AS (SELECT Subject, Object FROM entailed WHERE Object <> 'owl:Thing')
 SELECT Subject, Object, 'asserted_only' AS status FROM (SELECT * FROM computed EXCEPT SELECT * FROM stated)
 UNION ALL
 SELECT Subject, Object, 'entailed_only' FROM (SELECT * FROM stated EXCEPT SELECT * FROM computed)""")
+
+REQUESTS_BY_BRANCH_SQL = _with("""
+branches AS (SELECT DISTINCT Subject AS branch FROM parents WHERE Parent = 'XFO:0000001'),
+under AS (SELECT branch, branch AS t FROM branches UNION SELECT b.branch, e.Subject FROM branches b JOIN entailed e ON e.Object = b.branch),
+req AS (
+    SELECT request_id, arg_min(term, (received_at, term, include_subclasses, direct_only)) AS term,
+           arg_min(requested_at, (received_at, term, include_subclasses, direct_only)) AS requested_at
+    FROM search_requests GROUP BY request_id),
+counted AS (
+    SELECT date_trunc('month', r.requested_at) AS month, u.branch, count(DISTINCT r.request_id) AS requests
+    FROM req r JOIN under u ON r.term = u.t GROUP BY ALL)
+SELECT c.month, c.branch, l.Object AS label, c.requests FROM counted c LEFT JOIN labels l ON l.Subject = c.branch""")

@@ -244,3 +244,26 @@ def records_per_top_level_branch(
             F.col("via").alias("branch"), "label", F.coalesce("records", F.lit(0)).cast("long").alias("records")
         )
     )
+
+
+def search_requests_by_branch(spark: SparkSession, folder: str, root: str = DEFAULT_ROOT) -> DataFrame:
+    """Distinct search requests per month and top-level branch of the ontology.
+
+    A request (retries counted once, the copy received first) counts under a
+    branch when its term is the branch or one of its entailed subclasses;
+    requests for unknown terms count nowhere.  Months are those of
+    requested_at (UTC).
+    """
+    inp = Inputs(spark, folder)
+    branches = inp.parents.where(F.col("Parent") == F.lit(root)).select(F.col("Subject").alias("via")).distinct()
+    under = S.subclass_terms(inp.entailed, branches)
+    requests = distinct_requests(inp.search_requests).select(
+        "request_id", F.col("term").alias("match"), F.date_trunc("month", "requested_at").alias("month")
+    )
+    counts = (
+        requests.join(under, "match")
+        .groupBy("month", F.col("via").alias("branch"))
+        .agg(F.count_distinct("request_id").cast("long").alias("requests"))
+    )
+    labels = inp.labels.select(F.col("Subject").alias("branch"), F.col("Object").alias("label"))
+    return counts.join(labels, "branch", "left").select("month", "branch", "label", "requests")

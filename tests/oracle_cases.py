@@ -66,6 +66,7 @@ CASES = {
     "combine_ontology_tables": (build.combine_ontology_tables, Q.COMBINED_LABELS_SQL, None),
     "write_version_info": (build.write_version_info, Q.VERSION_INFO_SQL, None),
     "build_search_database": (build.build_search_database, Q.LABELS_WITH_COUNTS_SQL, None),
+    "search_requests_by_branch": (search.search_requests_by_branch, Q.REQUESTS_BY_BRANCH_SQL, None),
     "closure_vs_entailment": (ontology.closure_vs_entailment, Q.CLOSURE_VS_ENTAILMENT_SQL, None),
     "mapping_candidate_terms": (text_mapping.mapping_candidate_terms, Q.MAPPING_CANDIDATES_SQL, None),
 }
