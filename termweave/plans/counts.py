@@ -130,3 +130,29 @@ def label_count_table(inp: Inputs, counts: DataFrame) -> DataFrame:
         "Subject", "Object", "IRI", "DiseaseLocation", "Direct", "Inherited"
     )
 
+
+
+def mappings_by_branch(spark: SparkSession, folder: str, root: str = "XFO:0000001") -> DataFrame:
+    """Distinct records mapped per month (of mapped_at) under each top-level branch of the ontology.
+
+    A mapping row counts under a branch when its term id is the branch or one
+    of its entailed subclasses; a record mapped under two branches counts in
+    both.  Shows where the mapper's output, and so curation work, goes.
+    """
+    from termweave.operators import search as S
+
+    inp = Inputs(spark, folder)
+    branches = inp.parents.where(F.col("Parent") == F.lit(root)).select(F.col("Subject").alias("via")).distinct()
+    under = S.subclass_terms(inp.entailed, branches)
+    rows = inp.mappings.select(
+        F.col("MappedTermCURIE").alias("match"), "SourceTermID", F.date_trunc("month", "mapped_at").alias("month")
+    )
+    counts = (
+        rows.join(under, "match")
+        .select("month", F.col("via").alias("branch"), "SourceTermID")
+        .distinct()
+        .groupBy("month", "branch")
+        .agg(F.count(F.lit(1)).cast("long").alias("records"))
+    )
+    labels = inp.labels.select(F.col("Subject").alias("branch"), F.col("Object").alias("label"))
+    return counts.join(labels, "branch", "left").select("month", "branch", "label", "records")

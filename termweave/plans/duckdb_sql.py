@@ -588,3 +588,11 @@ counted AS (
     SELECT date_trunc('month', r.requested_at) AS month, u.branch, count(DISTINCT r.request_id) AS requests
     FROM req r JOIN under u ON r.term = u.t GROUP BY ALL)
 SELECT c.month, c.branch, l.Object AS label, c.requests FROM counted c LEFT JOIN labels l ON l.Subject = c.branch""")
+
+MAPPINGS_BY_BRANCH_SQL = _with("""
+branches AS (SELECT DISTINCT Subject AS branch FROM parents WHERE Parent = 'XFO:0000001'),
+under AS (SELECT branch, branch AS t FROM branches UNION SELECT b.branch, e.Subject FROM branches b JOIN entailed e ON e.Object = b.branch),
+counted AS (
+    SELECT date_trunc('month', m.mapped_at) AS month, u.branch, count(DISTINCT m.SourceTermID) AS records
+    FROM trait_mappings m JOIN under u ON m.MappedTermCURIE = u.t GROUP BY ALL)
+SELECT c.month, c.branch, l.Object AS label, c.records FROM counted c LEFT JOIN labels l ON l.Subject = c.branch""")

@@ -67,6 +67,7 @@ CASES = {
     "write_version_info": (build.write_version_info, Q.VERSION_INFO_SQL, None),
     "build_search_database": (build.build_search_database, Q.LABELS_WITH_COUNTS_SQL, None),
     "search_requests_by_branch": (search.search_requests_by_branch, Q.REQUESTS_BY_BRANCH_SQL, None),
+    "mappings_by_branch": (counts.mappings_by_branch, Q.MAPPINGS_BY_BRANCH_SQL, None),
     "closure_vs_entailment": (ontology.closure_vs_entailment, Q.CLOSURE_VS_ENTAILMENT_SQL, None),
     "mapping_candidate_terms": (text_mapping.mapping_candidate_terms, Q.MAPPING_CANDIDATES_SQL, None),
 }
