@@ -62,5 +62,5 @@ def work_dir(spark: SparkSession, name: str) -> str:
     that concurrent or repeated runs never share files.
     """
     root = spark.conf.get("termweave.warehouse", None) or checkpoint_root(spark)
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(time.time()))
     return f"{root.rstrip('/')}/{name}-{stamp}-{uuid.uuid4().hex[:8]}"

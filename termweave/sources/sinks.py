@@ -42,6 +42,13 @@ def _versions(spark: SparkSession, table_dir: str) -> list[str]:
     return sorted(out)
 
 
+def version_stamp() -> str:
+    """UTC time stamp with microseconds, from one clock reading, so later versions sort later."""
+    now_ns = time.time_ns()
+    seconds, rest = divmod(now_ns, 1_000_000_000)
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime(seconds)) + f"{rest // 1000:06d}"
+
+
 def write_table(
     df: DataFrame, db_dir: str, name: str, partition_by: list[str] | None = None, version: str | None = None
 ) -> str:
@@ -51,8 +58,7 @@ def write_table(
     ones); by default it is a UTC time stamp with a random suffix.
     """
     if version is None:
-        stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{int(time.time() * 1000) % 1000:03d}"
-        version = f"{stamp}-{uuid.uuid4().hex[:8]}"
+        version = f"{version_stamp()}-{uuid.uuid4().hex[:8]}"
     path = f"{db_dir.rstrip('/')}/{name}/v={version}"
     writer = with_clean_names(df).write.mode("errorifexists")
     if partition_by:
