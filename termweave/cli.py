@@ -65,7 +65,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> Da
     for item in args.param:
         name, _, value = item.partition("=")
         params[name] = _convert(fn, name, value)
-    spark = spark or SparkSession.builder.appName(f"termweave-{args.job}").getOrCreate()
+    # input timestamps are UTC wall-clock times; months, windows and formatted times assume a UTC session
+    spark = spark or (
+        SparkSession.builder.appName(f"termweave-{args.job}").config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    )
     df = fn(spark, args.folder, **params)
     if args.show or not args.out:
         df.show(20, truncate=False)
