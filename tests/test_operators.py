@@ -211,3 +211,20 @@ def test_typed_instances_match_full_instances(spark):
     full = sorted((r.record_id, r.term_iri) for r in mappings.instances(df).collect())
     typed = sorted(tuple(r) for r in mappings.typed_instances(df).collect())
     assert typed == full == [("http://rec.example/9", "http://t/4"), ("p-1", "http://t/2"), ("p-1", "http://t/3")]
+
+
+def test_join_path_equals_inline_path_on_real_tables(spark, small_dir):
+    from termweave.sources.tables import read_table
+
+    prefixes = read_table(spark, small_dir, "curie_prefixes")
+    inline, joined = PrefixRegistry(prefixes), PrefixRegistry(prefixes, max_inline=0)
+    assert inline.inline and not joined.inline
+    edges = read_table(spark, small_dir, "onto_edges")
+    values = edges.select(F.col("subject").alias("raw")).union(edges.select("object"))
+    a = sorted(tuple(r) for r in inline.normalized_values(values).collect())
+    b = sorted(tuple(r) for r in joined.normalized_values(values).collect())
+    assert a == b and len(a) > 0
+    curies = spark.createDataFrame([(x[1],) for x in a], "curie string")
+    c = sorted(tuple(r) for r in inline.expand_table(curies).collect())
+    d = sorted(tuple(r) for r in joined.expand_table(curies).collect())
+    assert c == d
