@@ -68,7 +68,8 @@ def export_searches(rows: DataFrame, summary: DataFrame, out_dir: str) -> None:
     """
     ordered = rows.orderBy("term", "mode", "RecordID")
     sinks.export_tsv(ordered, f"{out_dir}/results", partition_by=["term", "mode"])
-    sinks.export_tsv(summary.coalesce(1).orderBy(*summary.columns[:2]), f"{out_dir}/summary")
+    # the summary is one row per (term, mode): sorted, then written as a single file
+    sinks.export_tsv(summary.orderBy(*summary.columns[:2]).coalesce(1), f"{out_dir}/summary")
 
 
 def run_example_queries(

@@ -42,3 +42,14 @@ def test_batch_search_exports_one_summary_row_per_request(spark, small_dir):
     total = sum(r.result_count for r in answered.select("term", "mode", "result_count").distinct().collect())
     assert results.count() == total
     assert {p for p in os.listdir(f"{out}/results") if p.startswith("mode=")} <= {f"mode={m}" for m in modes}
+
+
+def test_example_summary_is_one_sorted_file(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="tw-export-") + "/examples"
+    search.run_example_queries(spark, small_dir, terms=("XFO:0000030", "XFO:0000020"), out_dir=out)
+    files = [f for f in os.listdir(f"{out}/summary") if f.startswith("part-")]
+    assert len(files) == 1
+    with open(f"{out}/summary/{files[0]}") as fh:
+        lines = fh.read().splitlines()
+    keys = [tuple(line.split("\t")[:2]) for line in lines[1:]]
+    assert keys == sorted(keys) and len(keys) == 6
