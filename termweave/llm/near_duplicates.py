@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.llm.components import connected_components
-from termweave.llm.text_batches import joined_bytes, runs_of, text_slices
+from termweave.llm.text_batches import joined_bytes, run_hashes, runs_of, scrambled, text_slices
 from termweave.operators.materialize import broadcast_if_small, checkpointed
 
 SHINGLE_WORDS = 5
@@ -65,11 +65,7 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     first = np.flatnonzero(begins)
     if not len(first):
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    # a word's hash is the sum of its bytes, each times a power that depends on its place in the word
-    place = np.arange(len(data)) - np.repeat(np.append(0, first), np.diff(np.concatenate([[0], first, [len(data)]])))
-    powers = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(64)], dtype=np.uint64)
-    values *= powers[place & 63] + (place >> 6).astype(np.uint64)
-    words = _scrambled(np.add.reduceat(values, first))
+    words = run_hashes(values, first)
     words_before = np.searchsorted(first, starts)
     counts = np.diff(words_before)
     runs = np.zeros(len(words), dtype=np.uint64)
@@ -81,16 +77,10 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for i in np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS)).tolist():
         at = words_before[i]
         mine = words[at : at + counts[i]]
-        runs[at] = (mine * powers[: counts[i]]).sum(dtype=np.uint64)
+        runs[at] = scrambled(mine + np.arange(len(mine), dtype=np.uint64)).sum(dtype=np.uint64)
         keep[at] = True
     kept_before = np.concatenate([[0], np.cumsum(keep)])
-    return _scrambled(runs[keep]), kept_before[words_before]
-
-
-def _scrambled(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    return scrambled(runs[keep]), kept_before[words_before]
 
 
 def expected_recall(similarity: float, trees: int, depth: int) -> float:
@@ -127,10 +117,10 @@ def _sketches(documents: DataFrame, depth: int) -> DataFrame:
             for tree in range(TREES):
                 value = np.full(len(rows), tree, dtype=np.uint64)
                 for k in range(depth):
-                    value = _scrambled(value * np.uint64(31) + signature[:, tree * TREE_DEPTH + k])
+                    value = scrambled(value * np.uint64(31) + signature[:, tree * TREE_DEPTH + k])
                 branches[:, tree] = value
             offsets = np.arange(len(rows) + 1, dtype=np.int32) * TREES
-            short = _scrambled(signature.astype(np.uint64)).astype(np.uint8)
+            short = scrambled(signature.astype(np.uint64)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(rows)), pa.array(digests[:, 0]), pa.array(digests[:, 1]),

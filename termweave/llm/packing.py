@@ -15,17 +15,105 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termweave.llm.text_batches import text_slices
+from termweave.llm.text_batches import joined_bytes, run_hashes, text_slices
 from termweave.operators.materialize import checkpointed
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
-#: Words whose token ids a Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 600_000
+#: Words whose token ids a Python worker remembers before it starts anew (about 50 bytes each).
+REMEMBERED_WORDS = 2_000_000
 #: Parts into which pieces of one length are dealt while they are numbered.
 RANK_PARTS = 32
 
 
+def _unit_tables() -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes are small letters, and which ASCII marks that end a word before them."""
+    letters, marks = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+    letters[ord("a") : ord("z") + 1] = True
+    for b in range(33, 127):
+        marks[b] = not chr(b).isalnum()
+    return letters, marks
+
+
+_IS_LETTER, _IS_MARK = _unit_tables()
+_SMALL = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
+
+
+class WordIds:
+    """Token ids of texts, from remembered ids of their words.
+
+    The tokenizer drops white space, ignores case and ends a word before any mark, so text parts at
+    spaces, at line ends, and between an ASCII letter and the mark behind it are encoded independently.
+    Parts are remembered under 64-bit hashes, new ones are encoded by the tokenizer.
+    """
+
+    def __init__(self, model: str) -> None:
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(model)
+        self.tokenizer.encode_special_tokens = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys = np.array([np.iinfo(np.uint64).max], dtype=np.uint64)  # stands for the end of a text
+        self.first, self.count = np.zeros(1, np.int64), np.ones(1, np.int64)
+        self.ids = np.array([END_OF_DOCUMENT], dtype="<u4")
+
+    def _ids_of(self, parts: list[bytes]) -> list[list[int]]:
+        out, others = [[]] * len(parts), []
+        bare = self.tokenizer.model.tokenize
+        for i, part in enumerate(parts):
+            if part.isalpha() and part.isascii():  # one word, as the tokenizer's own rules would pass it on
+                out[i] = [token.id for token in bare(part.decode())]
+            else:
+                others.append(i)
+        encoded = self.tokenizer.encode_batch_fast([parts[i].decode() for i in others], add_special_tokens=False)
+        for i, e in zip(others, encoded):
+            out[i] = e.ids
+        return out
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each followed by the end id, and the offset where each text's begin."""
+        data, starts = joined_bytes(texts)
+        small = _SMALL[data]
+        # a capital letter with an accent behind it may have no small form of one character
+        accented = np.flatnonzero((data[1:] == 0xCC) | (data[1:] == 0xCD))
+        small[accented] = data[accented]
+        space = (small == 32) | (small == 10)
+        begins = ~space
+        begins[1:] &= space[:-1] | (_IS_LETTER[small[:-1]] & _IS_MARK[small[1:]])
+        ends = starts[1:] - 1
+        begins[ends] = True
+        first = np.flatnonzero(begins)
+        values = small.astype(np.uint64) + np.uint64(1)
+        values[space] = 0
+        hashes = run_hashes(values, first)
+        is_end = np.searchsorted(first, ends)
+        hashes[is_end] = self.keys[-1]
+        different, example, which = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.keys) > REMEMBERED_WORDS:
+            self._forget()
+        at = np.searchsorted(self.keys, different)
+        new = self.keys[at] != different
+        if new.any():
+            raw = small.tobytes()
+            stops = np.append(first[1:], len(small))
+            parts = [raw[a:b].rstrip(b" \n") for a, b in zip(first[example[new]].tolist(), stops[example[new]].tolist())]
+            found = self._ids_of(parts)
+            count = np.array([len(x) for x in found])
+            begin = len(self.ids) + np.cumsum(count) - count
+            self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], dtype="<u4")])
+            self.keys = np.insert(self.keys, at[new], different[new])
+            self.first = np.insert(self.first, at[new], begin)
+            self.count = np.insert(self.count, at[new], count)
+            at = np.searchsorted(self.keys, different)
+        count, begin = self.count[at][which], self.first[at][which]
+        before = np.concatenate([[0], np.cumsum(count)])
+        ids = self.ids[np.repeat(begin - before[:-1], count) + np.arange(before[-1])]
+        return ids, before[np.concatenate([[0], is_end + 1])]
+
+
 def tokenized_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """Token pieces of every document: doc_id, piece, start, length, ids_crc32 and, if wanted, the ids.
 
@@ -39,39 +127,23 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str, capacity: int =
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(model.value)
-        tokenizer.encode_special_tokens = True
-        known: dict[str, bytes] = {}
-        end = np.uint32(END_OF_DOCUMENT).astype("<u4").tobytes()
-        step = 4 * capacity
+        words = WordIds(model.value)
         for batch in text_slices(batches, "text"):
-            out = {name: [] for name in ("row", "piece", "start", "length", "ids_crc32", "ids")}
-            for row, text in enumerate(batch.column("text").to_pylist()):
-                # both characters separate words for the tokenizer, whatever stands around them
-                words = (text or "").replace("\n", " ").split(" ")
-                new = list(set(words).difference(known))
-                if new:
-                    if len(known) > REMEMBERED_WORDS:
-                        known.clear()
-                        new = list(set(words))
-                    encoded = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                    known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, encoded))
-                ids = b"".join(map(known.__getitem__, words)) + end
-                for piece, at in enumerate(range(0, len(ids), step)):
-                    part = ids[at : at + step]
-                    for name, value in zip(out, (row, piece, at // 4, len(part) // 4, zlib.crc32(part), part)):
-                        out[name].append(value)
-            columns = [batch.column("doc_id").take(pa.array(out["row"], pa.int64()))]
-            columns += [pa.array(out["piece"], pa.int32())]
-            columns += [pa.array(out[name], pa.int64()) for name in ("start", "length", "ids_crc32")]
+            ids, begin = words.encode(batch.column("text"))
+            sizes = np.diff(begin)
+            pieces = -(-sizes // capacity)
+            row = np.repeat(np.arange(len(sizes)), pieces)
+            piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            start = piece * capacity
+            length = np.minimum(sizes[row] - start, capacity)
+            first = begin[row] + start
+            sums = [zlib.crc32(ids[a:b]) for a, b in zip(first.tolist(), (first + length).tolist())]
+            columns = [batch.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32())]
+            columns += [pa.array(start), pa.array(length), pa.array(sums, pa.int64())]
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
             if with_ids:
-                flat = pa.array(np.frombuffer(b"".join(out["ids"]), dtype="<i4"))
-                offsets = np.concatenate([[0], np.cumsum(out["length"])]).astype(np.int32)
-                columns.append(pa.ListArray.from_arrays(offsets, flat))
+                offsets = np.append(first, len(ids)).astype(np.int32)
+                columns.append(pa.ListArray.from_arrays(offsets, pa.array(ids.view(np.int32))))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names)
 

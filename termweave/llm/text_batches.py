@@ -74,3 +74,27 @@ def _longer_or_outer(firsts: np.ndarray, lasts: np.ndarray) -> list[tuple[int, i
 def _joined_run(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if sum(p.num_rows for p in parts) > 1:
         yield parts[0] if len(parts) == 1 else pa.concat_batches(parts)
+
+
+_POWERS = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(64)], dtype=np.uint64)
+
+
+def scrambled(x: np.ndarray) -> np.ndarray:
+    """Mix the bits of 64-bit numbers; different numbers stay different."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def run_hashes(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of byte values; run i begins at ``first[i]`` and ends where the next begins.
+
+    Zeros at the end of a run do not count, so separators may stay there.
+    """
+    begins = np.append(first, len(values)).astype(np.int32)
+    place = np.arange(len(values), dtype=np.int32)
+    place[first[0] :] -= np.repeat(begins[:-1], np.diff(begins))
+    weights = _POWERS[place & 63]
+    if len(values) and place.max() > 63:
+        weights += (place >> 6).astype(np.uint64)
+    return scrambled(np.add.reduceat(values * weights, first))
