@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from termweave.plans import build, counts, ontology, records, search, text_mapping
+from termweave.sources.sinks import export_tsv
 
 JOB_MODULES = (ontology, counts, records, search, text_mapping, build)
 
@@ -73,7 +74,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> Da
     if args.show or not args.out:
         df.show(20, truncate=False)
     elif args.format == "tsv":
-        df.write.mode("errorifexists").option("sep", "\t").option("header", True).csv(args.out)
+        export_tsv(df, args.out)
     else:
         df.write.mode("errorifexists").parquet(args.out)
     return df

@@ -115,7 +115,9 @@ class PrefixRegistry:
         """Normalised form of a raw node reference (inline registries only)."""
         cleaned = F.regexp_replace(raw, "[<>]", "")
         # one code path for single values and lists keeps a single copy of the compaction chain
-        listed = F.array_join(F.transform(F.split(cleaned, ","), lambda x: self.compact(strip_ws(x))), ",")
+        # and a first pass strips every value once, not once for every prefix
+        stripped = F.transform(F.split(cleaned, ","), strip_ws)
+        listed = F.array_join(F.transform(stripped, self.compact), ",")
         return F.when(_needs_normalising(raw), listed).otherwise(raw)
 
     def normalized_values(self, values: DataFrame, col: str = "raw") -> DataFrame:

@@ -27,7 +27,17 @@ def publication_id(pmid: Column) -> Column:
     without exponent and with at least one fractional digit, after which
     every literal '.0' is removed (20001234.0 -> '20001234', 0.0 -> '0').
     """
-    fixed = pmid.try_cast("decimal(38,10)").cast("string")
-    no_zeros = F.regexp_replace(fixed, r"0+$", "")
-    one_digit = F.when(no_zeros.endswith("."), F.concat(no_zeros, F.lit("0"))).otherwise(no_zeros)
-    return F.when(pmid.isNull() | F.isnan(pmid), F.lit("nan")).otherwise(F.replace(one_digit, F.lit(".0"), F.lit("")))
+    text = pmid.cast("string")  # the shortest text that reads back as the same double
+    sign = F.regexp_extract(text, "^(-?)", 1)
+    whole, part = F.regexp_extract(text, r"^-?(\d+)", 1), F.regexp_extract(text, r"\.(\d+)", 1)
+    exponent = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
+    digits = F.concat(whole, F.when(part == "0", "").otherwise(part))
+    point = F.length(whole) + exponent  # digits before the decimal point
+    after = F.substring(digits, point + 1, F.length(digits))
+    plain = (
+        F.when(exponent.isNull(), F.regexp_replace(text, "^-", ""))
+        .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .otherwise(F.concat(F.rpad(digits, point, "0"), F.lit("."), F.when(after == "", "0").otherwise(after)))
+    )
+    decimal = F.concat(sign, plain)
+    return F.when(pmid.isNull() | F.isnan(pmid), F.lit("nan")).otherwise(F.replace(decimal, F.lit(".0"), F.lit("")))

@@ -8,14 +8,13 @@ makes cycles terminate.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions.identifiers import PrefixRegistry
 from termweave.operators.terms import RDFS_SUBCLASS
-from termweave.operators.materialize import broadcast_if_small, round_result
+from termweave.operators.materialize import round_result
 
 OWL_THING = "owl:Thing"
 
@@ -39,12 +38,12 @@ def direct_parents(asserted: DataFrame) -> DataFrame:
     return pairs.join(counts, "Subject")
 
 
-def transitive_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def transitive_closure(edges: DataFrame) -> DataFrame:
     """(Subject, Object, min_distance) for every path of one or more edges, plus (T, T, 0).
 
     ``edges`` holds (Subject, Object) child -> parent pairs.  Path doubling:
-    the pairs known so far, reflexive pairs included, are joined with
-    themselves and the smallest distance per pair kept, so round k finds
+    the pairs at the greatest distance looked for so far are joined with all
+    known pairs and the smallest distance per pair kept, so round k finds
     every pair whose shortest path has at most 2^k edges.  The loop stops on
     a round that adds no pair (a longer shortest path would have a prefix
     reaching a new pair), after about log2(depth) rounds.  Each round is
@@ -57,49 +56,26 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         nodes.select(F.col("T").alias("Subject"), F.col("T").alias("Object"), F.lit(0).alias("d"))
     )
     reach, n = round_result(seed.groupBy("Subject", "Object").agg(F.min("d").alias("d")))
-    for _ in range(max_rounds):
-        left = reach.select("Subject", F.col("Object").alias("via"), F.col("d").alias("d1"))
+    distance = 1
+    while True:
+        # a longer path splits into a first part of exactly the greatest known distance and a rest
+        far = F.col("d") == F.lit(distance)
+        left = reach.where(far).select("Subject", F.col("Object").alias("via"), F.col("d").alias("d1"))
         right = reach.select(F.col("Subject").alias("via"), "Object", F.col("d").alias("d2"))
         doubled = (
             left.join(right, "via")
+            .select("Subject", "Object", (F.col("d1") + F.col("d2")).alias("d"))
+            .unionByName(reach)
             .groupBy("Subject", "Object")
-            .agg(F.min(F.col("d1") + F.col("d2")).alias("d"))
+            .agg(F.min("d").alias("d"))
         )
         reach, m = round_result(doubled)
         if m == n:
             break
-        n = m
+        n, distance = m, 2 * distance
     return reach.select("Subject", "Object", F.col("d").cast("int").alias("min_distance"))
 
 
-def distances_to(edges: DataFrame, root: str, max_rounds: int = 10_000) -> DataFrame:
-    """(term, depth): shortest number of edges from every node of ``edges`` up to ``root``.
-
-    A single-source search over reversed edges, one checkpointed round per
-    level; nodes that cannot reach the root get a null depth.
-    """
-    base, _ = round_result(edges.select("Subject", "Object").distinct())
-    down = broadcast_if_small(base.select(F.col("Object").alias("term"), F.col("Subject").alias("child")))
-    nodes = base.select(F.col("Subject").alias("term")).union(base.select("Object")).distinct()
-    frontier, n = round_result(nodes.where(F.col("term") == F.lit(root)).withColumn("depth", F.lit(0)))
-    found = [frontier]
-    d = 0
-    while d < max_rounds and n > 0:
-        d += 1
-        seen = reduce(DataFrame.unionByName, [f.select("term") for f in found])
-        reached = (
-            frontier.join(down, "term")
-            .select(F.col("child").alias("term"))
-            .distinct()
-            .join(seen, "term", "left_anti")
-            .withColumn("depth", F.lit(d))
-        )
-        frontier, n = round_result(reached)
-        found.append(frontier)
-    depths = reduce(DataFrame.unionByName, found)
-    return nodes.join(depths, "term", "left").select("term", F.col("depth").cast("int").alias("depth"))
-
-
 def cyclic_components(edges: DataFrame, closure: DataFrame) -> DataFrame:
     """(term, cycle_size, component) for every term on a cycle of ``edges``.
 

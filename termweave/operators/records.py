@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from termweave.functions.text import publication_id
 from termweave.operators.materialize import checkpointed
@@ -64,57 +65,46 @@ def current_records(records: DataFrame, columns=CURRENT_COLUMNS) -> DataFrame:
     return agg.select(*[F.col("id") if c == "id" else F.col(f"v.{c}").alias(c) for c in columns], "version_count")
 
 
-def snapshot_ledger(batch: DataFrame) -> DataFrame:
-    """(id, fetched_at, rows): how many rows each snapshot holds for each kept id."""
-    return (
-        without_expression_studies(batch)
-        .groupBy("id", "fetched_at")
-        .agg(F.count(F.lit(1)).cast("long").alias("rows"))
-    )
-
+def merge_current(state: DataFrame, batch: DataFrame, batch_name: str, columns=CURRENT_COLUMNS) -> DataFrame:
+    """Fold the rows of one named batch into a current-records table.
 
-def merge_current(state: DataFrame, ledger: DataFrame, batch: DataFrame, columns=CURRENT_COLUMNS):
-    """Fold snapshot rows into a current-records table; returns (new state, new ledger).
-
-    ``state`` has ``columns`` + version_count; ``ledger`` holds the
-    (id, fetched_at, rows) snapshots already merged, and ``batch`` raw rows.
-    A snapshot of an id already in the ledger is skipped, so replaying
-    snapshots, or merging them in another order, gives the same table.  The
-    newest version wins (updated_at, then fetched_at); version_count is the
-    number of rows of all merged snapshots of the id.
+    ``state`` has ``columns``, version_count and ``batch_rows``, the number of rows each batch held for
+    the id.  The newest version wins (updated_at, then fetched_at), and version_count is the sum over
+    batches.  A batch merged again replaces its own entry, so replays and any order of batches give the
+    same table, and a snapshot may be split over several batches.
     """
-    fresh_keys = snapshot_ledger(batch).join(ledger.select("id", "fetched_at"), ["id", "fetched_at"], "left_anti")
-    fresh = without_expression_studies(batch).join(fresh_keys.select("id", "fetched_at"), ["id", "fetched_at"], "left_semi")
-    incoming = current_records(fresh, columns)
-    both = state.select(*columns, "version_count").unionByName(incoming.select(*columns, "version_count"))
-    agg = both.groupBy("id").agg(F.max(version_order(columns)).alias("v"), F.sum("version_count").alias("version_count"))
-    merged = agg.select(
+    incoming = current_records(batch, columns).select(
+        F.col("id"),
+        version_order(columns).alias("new"),
+        F.create_map(F.lit(batch_name), F.col("version_count").cast("long")).alias("new_rows"),
+    )
+    known = state.select("id", version_order(columns).alias("old"), "batch_rows")
+    both = known.join(incoming, "id", "full")
+    none = F.create_map().cast("map<string,bigint>")
+    others = F.map_filter(F.coalesce("batch_rows", none), lambda name, _: name != batch_name)
+    # a batch that no longer holds the id keeps its entry: rows are never taken back
+    rows = F.when(F.col("new_rows").isNull(), F.col("batch_rows")).otherwise(F.map_concat(others, F.col("new_rows")))
+    merged = both.select("id", F.greatest("old", "new").alias("v"), rows.alias("batch_rows"))
+    return merged.select(
         *[F.col("id") if c == "id" else F.col(f"v.{c}").alias(c) for c in columns],
-        F.col("version_count").cast("long").alias("version_count"),
+        F.aggregate(F.map_values("batch_rows"), F.lit(0).cast("long"), lambda n, rows: n + rows).alias("version_count"),
+        "batch_rows",
     )
-    return merged, ledger.unionByName(fresh_keys)
 
 
-def upsert_snapshots(spark: SparkSession, batch: DataFrame, db_dir: str, columns=CURRENT_COLUMNS) -> DataFrame:
+def upsert_snapshots(
+    spark: SparkSession, batch: DataFrame, db_dir: str, batch_name: str, columns=CURRENT_COLUMNS
+) -> DataFrame:
     """Merge ``batch`` into the current-records table of ``db_dir`` and publish a new version.
 
-    The table and its snapshot ledger are read at their newest versions
-    (empty when absent), merged, and written as new versions, so readers see
-    either the old or the new table, never a mix.
+    ``batch_name`` names these rows for good: merging them again under this name changes nothing.
+    Records and row counts are one table, so a version holds both or neither.
     """
-    schema = current_records(batch, columns).schema
-    state_path = sinks.current_version(spark, db_dir, "current_records")
-    ledger_path = sinks.current_version(spark, db_dir, "snapshot_ledger")
-    state = spark.read.parquet(state_path) if state_path else spark.createDataFrame([], schema)
-    ledger = (
-        spark.read.parquet(ledger_path)
-        if ledger_path
-        else spark.createDataFrame([], "id string, fetched_at timestamp, rows long")
-    )
-    merged, new_ledger = merge_current(state, ledger, batch, columns)
-    path = sinks.write_table(merged, db_dir, "current_records")
-    sinks.write_table(new_ledger, db_dir, "snapshot_ledger")
-    return spark.read.parquet(path)
+    schema = current_records(batch, columns).schema.add("batch_rows", T.MapType(T.StringType(), T.LongType()))
+    path = sinks.current_version(spark, db_dir, "current_records")
+    state = spark.read.parquet(path) if path else spark.createDataFrame([], schema)
+    new = sinks.write_table(merge_current(state, batch, batch_name, columns), db_dir, "current_records")
+    return spark.read.parquet(new).drop("batch_rows")
 
 
 def duplicate_ids(records: DataFrame) -> DataFrame:

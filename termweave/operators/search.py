@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termweave.operators.materialize import broadcast_if_small
+
 EXACT = "exact"
 DIRECT = "direct_subclasses"
 INFERRED = "inferred_subclasses"
@@ -55,8 +57,10 @@ def matching_terms(requests: DataFrame, asserted: DataFrame, entailed: DataFrame
 def search_many(mappings: DataFrame, requests: DataFrame, asserted: DataFrame, entailed: DataFrame) -> DataFrame:
     """(term, mode, five result columns): distinct result rows of every requested search."""
     matches = matching_terms(requests, asserted, entailed)
-    hits = mappings.join(matches, mappings.MappedTermCURIE == matches.match)
-    return result_rows_with(hits, ["term", "mode"]).distinct()
+    # each row carries its term id, so distinct mapping rows stay distinct per search
+    rows = result_rows(mappings).distinct()
+    found = rows.join(matches, rows.OntologyTermID == matches.match)
+    return found.select("term", "mode", *RESULT_COLUMNS)
 
 
 def result_rows_with(df: DataFrame, extra: list[str]) -> DataFrame:
@@ -113,7 +117,8 @@ def search_counts_from(per_term: DataFrame, requests: DataFrame, asserted: DataF
 
 def search_terms(mappings: DataFrame, terms: DataFrame) -> DataFrame:
     """Distinct result rows of mappings whose CURIE is in ``terms`` (column ``match``), sorted."""
-    hits = mappings.join(terms.select("match").distinct(), mappings.MappedTermCURIE == F.col("match"), "left_semi")
+    wanted = broadcast_if_small(terms.select("match").distinct())
+    hits = mappings.join(wanted, mappings.MappedTermCURIE == F.col("match"), "left_semi")
     return result_rows(hits).distinct().orderBy("RecordID")
 
 

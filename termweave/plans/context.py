@@ -63,11 +63,9 @@ class Inputs:
         """Mapping rows pointing into one ontology (acronym compared exactly)."""
         return self.mappings.where(F.col("Ontology") == F.lit(ontology))
 
-    def catalog_acronyms(self, max_rows: int = 10_000) -> list[str]:
-        """Acronyms of the ontology catalog, a small fixed table (read with a row bound)."""
-        rows = self.catalog.select("acronym").limit(max_rows + 1).collect()
-        if len(rows) > max_rows:
-            raise ValueError(f"ontology catalog holds more than {max_rows} rows")
+    def catalog_acronyms(self) -> list[str]:
+        """Acronyms of the ontology catalog, a fixed table with one row per ontology in use."""
+        rows = self.catalog.select("acronym").collect()
         return sorted(r["acronym"] for r in rows)
 
     def keep_ontology_tables(self) -> "Inputs":

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from termweave.operators import mappings as M
 from termweave.operators import records as R
+from termweave.operators.materialize import checkpointed
 from termweave.plans.context import Inputs
 from termweave.session import work_dir
 from termweave.sources import sinks
+from termweave.sources.dump import parse_dump
+from termweave.sources.tables import read_table
 
 DEFAULT_MIN_SCORE = 0.6
 DEFAULT_REFERENCES_CUTOFF = "2026-01-01 00:00:00"
@@ -40,7 +43,7 @@ def ingest_study_records(spark: SparkSession, folder: str, out_dir: str | None =
 def upsert_study_records(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The current-records table, one row per id, merged from every snapshot of the dump."""
     db = out_dir or work_dir(spark, "current-records")
-    return R.upsert_snapshots(spark, Inputs(spark, folder).study_records, db)
+    return R.upsert_snapshots(spark, Inputs(spark, folder).study_records, db, batch_name="study_records")
 
 
 def duplicate_study_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,3 +98,12 @@ def unmapped_records(spark: SparkSession, folder: str, min_score: float = DEFAUL
         F.col("MappedTermIRI").isNotNull() & (F.col("MappingScore") >= F.lit(min_score))
     ).select(F.col("SourceTermID").alias("id"))
     return inp.current_records.join(accepted, "id", "left_anti").select("id", "trait")
+
+
+def ingest_record_dump(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The metadata table read from the raw dump; lines that cannot be read go to the table of rejects."""
+    db = out_dir or work_dir(spark, "dump")
+    parsed = checkpointed(parse_dump(read_table(spark, folder, "record_dump")))
+    sinks.write_table(parsed.where("id is null").select("line_id", "line"), db, "rejected_lines")
+    records = R.ingest(parsed.where("id is not null")).drop("line_id", "line")
+    return spark.read.parquet(sinks.write_table(records, db, "records_metadata"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from termweave.functions.text import normal_form
 from termweave.operators import mappings as M
 from termweave.operators import search as S
+from termweave.plans.build import PRIMARY_ONTOLOGY, build_search_database
 from termweave.plans.context import Inputs
 from termweave.session import work_dir
 from termweave.sources import sinks
@@ -268,3 +269,20 @@ def search_requests_by_branch(spark: SparkSession, folder: str, root: str = DEFA
     )
     labels = inp.labels.select(F.col("Subject").alias("branch"), F.col("Object").alias("label"))
     return counts.join(labels, "branch", "left").select("month", "branch", "label", "requests")
+
+
+def search_built_database(
+    spark: SparkSession, folder: str, db_dir: str | None = None, terms: tuple[str, ...] = DEFAULT_TERMS
+) -> DataFrame:
+    """All three searches for each term, answered from the tables of a built database only.
+
+    Without ``db_dir`` a database is built from ``folder`` first; with it, ``folder`` is not read.
+    """
+    if db_dir is None:
+        db_dir = work_dir(spark, "search-db")
+        build_search_database(spark, folder, db_dir)
+    mappings, edges, entailed = (
+        sinks.read_current(spark, db_dir, name)
+        for name in ("records_mappings", f"{PRIMARY_ONTOLOGY}_edges", f"{PRIMARY_ONTOLOGY}_entailed_edges")
+    )
+    return S.search_many(mappings, _requests(spark, terms), edges, entailed)

@@ -85,15 +85,22 @@ def read_current(spark: SparkSession, db_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+#: Values keep their outer spaces, and values with line ends or quotes are quoted.
+TSV_OPTIONS = {
+    "sep": "\t", "header": "true", "quote": '"', "escape": '"',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def read_tsv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a tab-separated export with a header line (all columns strings unless ``schema`` is given)."""
-    reader = spark.read.option("sep", "\t").option("header", True)
+    reader = spark.read.options(**TSV_OPTIONS).option("multiLine", True)
     return (reader.schema(schema) if schema is not None else reader).csv(path)
 
 
 def export_tsv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a tab-separated export with a header line into a new folder."""
-    writer = df.write.mode("errorifexists").option("sep", "\t").option("header", True)
+    """Write a tab-separated export with a header line into a new folder; ``read_tsv`` gives back the same values."""
+    writer = df.write.mode("errorifexists").options(**TSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

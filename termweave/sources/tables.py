@@ -75,6 +75,8 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("user_ref", S),
         ]
     ),
+    "onto_replacements": T.StructType([T.StructField(c, S) for c in ("subject", "predicate", "object")]),
+    "record_dump": T.StructType([T.StructField("line_id", T.LongType()), T.StructField("line", S)]),
     "curie_prefixes": T.StructType(
         [
             T.StructField("prefix", S),
@@ -93,6 +95,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ]
     ),
 }
+SCHEMAS["previous_trait_mappings"] = SCHEMAS["trait_mappings"]
 
 
 def table_path(folder: str, name: str) -> str:

@@ -56,13 +56,6 @@ def test_closure_has_one_row_per_pair(edges):
     assert df.count() == df.select("Subject", "Object").distinct().count()
 
 
-def test_depth_matches_closure(edges):
-    closure = brute_closure(EDGES)
-    nodes = {x for e in EDGES for x in e}
-    got = {r.term: r.depth for r in hierarchy.distances_to(edges, "a").collect()}
-    assert got == {n: closure.get((n, "a")) for n in nodes}
-
-
 def test_cyclic_components(edges):
     closure = hierarchy.transitive_closure(edges)
     got = {r.term: (r.cycle_size, r.component) for r in hierarchy.cyclic_components(edges, closure).collect()}

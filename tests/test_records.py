@@ -42,15 +42,24 @@ def test_upsert_is_idempotent_and_order_free(spark):
     first, second = _snapshots(spark)
     expected = [("a-1", "new", "2", 3), ("b-2", "b", "0", 1)]
     db = tempfile.mkdtemp(prefix="tw-upsert-")
-    R.upsert_snapshots(spark, first, db)
-    R.upsert_snapshots(spark, second, db)
-    assert _table(R.upsert_snapshots(spark, first, db)) == expected  # a replayed snapshot changes nothing
+    R.upsert_snapshots(spark, first, db, "one")
+    R.upsert_snapshots(spark, second, db, "two")
+    assert _table(R.upsert_snapshots(spark, first, db, "one")) == expected  # a replayed batch changes nothing
     other = tempfile.mkdtemp(prefix="tw-upsert-")
-    R.upsert_snapshots(spark, second, other)
-    assert _table(R.upsert_snapshots(spark, first, other)) == expected
+    R.upsert_snapshots(spark, second, other, "two")
+    assert _table(R.upsert_snapshots(spark, first, other, "one")) == expected
     assert _table(R.current_records(first.unionByName(second))) == expected
 
 
+def test_a_snapshot_may_arrive_in_two_batches(spark):
+    # made-up rows of one snapshot; the newer version of the record comes in the second batch
+    old = _rows(spark, [{"id": "a-1", "trait": "old", "pmid": 1.0, "updated_at": T0, "fetched_at": T0}])
+    new = _rows(spark, [{"id": "a-1", "trait": "new", "pmid": 1.0, "updated_at": T0 + H, "fetched_at": T0}])
+    db = tempfile.mkdtemp(prefix="tw-upsert-")
+    R.upsert_snapshots(spark, old, db, "part 1")
+    assert _table(R.upsert_snapshots(spark, new, db, "part 2")) == [("a-1", "new", "1", 2)]
+
+
 def test_incremental_references_append_only_new_pmids(spark):
     first, second = _snapshots(spark)
     pubs = spark.createDataFrame(

@@ -8,23 +8,33 @@ import tempfile
 from termweave.sources import dump, sinks
 
 
-def test_record_dump_gives_one_row_per_record(spark):
-    # made-up dump: two lines, the first holding two records, a missing field and an extra one
-    lines = [
-        {"ukx-b-1": {"trait": "Ferritin", "pmid": 20001234.0, "extra_json": "{\"build\": \"38\"}"},
-         "ukx-b-2": {"trait": None, "sample_size": 12}},
-        {"eqtl-a-X": {"trait": "expr", "unknown_field": 1, "updated_at": "2025-01-02T03:04:05"}},
-    ]
-    folder = tempfile.mkdtemp(prefix="tw-dump-")
-    with open(f"{folder}/dump.jsonl", "w") as fh:
-        fh.write("\n".join(json.dumps(x) for x in lines) + "\n")
-    df = dump.read_record_dump(spark, folder, fetched_at="2026-01-01 00:00:00")
-    rows = {r.id: r for r in df.collect()}
-    assert set(rows) == {"ukx-b-1", "ukx-b-2", "eqtl-a-X"}
-    assert rows["ukx-b-1"].pmid == 20001234.0 and rows["ukx-b-2"].sample_size == 12
-    assert all(r.fetched_at is not None for r in rows.values())
-    extra = {r.id: r.extra for r in dump.extra_fields(df).collect()}
-    assert extra["ukx-b-1"] == {"build": "38"}
+def test_dump_lines_are_read_in_full_or_rejected(spark):
+    # made-up dump lines: repeated ids, unknown and nested fields, a wrong type, and lines that are not records
+    good = ['{"a-1": {"id": "a-1", "trait": " pad ", "pmid": 20001234, "build": "HG19", "more": {"x": [1.5, null]}}, "a-1": {}}', '{}']
+    bad = ['{"b-2": {"trait": "cut', "no json", "[1]", '{"c-3": 5}', '{"d-4": {}} tail', "", None, '{"e": {"x": NaN}}']
+    lines = spark.createDataFrame(list(enumerate(good + bad)), "line_id long, line string")
+    rows = dump.parse_dump(lines).collect()
+    assert [r.line for r in rows if r.id is None and r.line_id > 1] == bad
+    records = [(r.id, r.trait, r.pmid, json.loads(r.extra_json)) for r in rows if r.id]
+    assert records == [("a-1", " pad ", 20001234.0, {"build": "HG19", "more": {"x": [1.5, None]}}), ("a-1", None, None, {})]
+    wrong = dump.parse_line('{"a": {"sample_size": "NA", "year": 2001}}')
+    assert wrong == [{"id": "a", "year": 2001.0, "extra_json": '{"sample_size": "NA"}'}]
+
+
+def test_tsv_gives_back_spaces_line_ends_and_quotes(spark):
+    values = ["  outer  ", "two\nlines", 'a "quoted" word\tand tab', None, "back\\slash"]
+    path = f"{tempfile.mkdtemp(prefix='tw-tsv-')}/out"
+    sinks.export_tsv(spark.createDataFrame(list(enumerate(values)), "n int, v string"), path)
+    assert {int(r.n): r.v for r in sinks.read_tsv(spark, path).collect()} == dict(enumerate(values))
+
+
+def test_publication_ids_keep_every_digit(spark):
+    from pyspark.sql import functions as F
+    from termweave.functions.text import publication_id
+
+    numbers = [20001234.0, 0.0, 0.123456789012345, 1e29, 12345678.5, 1e-5, float("nan"), None, 5.0]
+    got = [r[0] for r in spark.createDataFrame([(n,) for n in numbers], "n double").select(publication_id(F.col("n"))).collect()]
+    assert got == ["20001234", "0", "0.123456789012345", "1" + "0" * 29, "12345678.5", "00001", "nan", "nan", "5"]
 
 
 def test_tables_are_replaced_as_a_whole_and_names_cleaned(spark):
