@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.operators import similarity as SIM
-from termweave.plans.build import build_database
+from termweave.plans.build import PRIMARY_ONTOLOGY, build_database
 from termweave.plans.context import Inputs
 from termweave.session import work_dir
 
@@ -97,6 +97,7 @@ def build_search_database_with_text_mapping(
     """The whole build with mappings computed from the records' traits instead of read from the mapper."""
     inp = Inputs(spark, folder)
     mapped = map_records(inp, inp.current_records.select("id", "trait"), min_score).drop("Ontology")
+    mapped = mapped.withColumn("Ontology", F.lit(PRIMARY_ONTOLOGY))
     return build_database(inp, mapped, out_dir or work_dir(spark, "search-db-text"))
 
 
