@@ -21,8 +21,8 @@ MIN_CHARS = 20
 MIN_DOCUMENTS = 3
 #: Repeated lines that one shard indexes, about: its arrays then take some two megabytes.
 SHARD_LINES = 1 << 16
-#: Rows of line hashes that one task should look up; shards with more are dealt to several tasks.
-TASK_ROWS = 1 << 20
+#: A shard with more line hashes than this many times the mean is dealt to several tasks.
+HOT_SHARD = 2
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -186,9 +186,10 @@ def repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_documen
     shard = F.pmod("slot", F.lit(shards)).cast("int").alias("shard")
     index = checkpointed(_index(repeated.select(shard, "slot", "mark", "n", "newest")))
 
-    # a hot line brings its shard more rows than a task should take: copy the arrays to several tasks
-    copies = F.ceil(F.col("rows") / TASK_ROWS).cast("int")
-    # at most one row for every TASK_ROWS line hashes
+    # a hot line brings its shard more rows than others have: copy the arrays to several tasks
+    share = hashes.count() / shards
+    copies = F.ceil(F.col("rows") / F.lit(max(1.0, HOT_SHARD * share))).cast("int")
+    # fewer rows than there are shards
     hot = index.select("shard", copies.alias("copies")).where("copies > 1")
     probes = hashes.select("doc_id", "slot", "mark", shard).join(F.broadcast(hot), "shard", "left")
     part = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("copies")), F.lit(0)).cast("int")
