@@ -113,6 +113,24 @@ def instances(pieces: DataFrame, group: str | None = None) -> DataFrame:
     return plain.unionByName(keyed)
 
 
+def instances_by_secondary_id(pieces: DataFrame, column: str) -> DataFrame:
+    """(secondary_id, record_id, term_iri, labels): one instance per secondary id and record id.
+
+    ``column`` of the mapping rows holds the secondary id.  Rows where it is null or empty form
+    instances as in :func:`instances`.
+    """
+    has_id = F.coalesce(F.col(column) != "", F.lit(False))
+    best = F.min(F.struct((-F.col("MappingScore")).alias("s"), "piece_index", "MappedTermIRI"))
+    named = (
+        pieces.where(has_id)
+        .groupBy(F.col(column).alias("secondary_id"), F.col("SourceTermID").alias("record_id"))
+        .agg(best.alias("first"), F.array_sort(F.collect_set("SourceTerm")).alias("labels"))
+        .select("secondary_id", "record_id", F.col("first.MappedTermIRI").alias("term_iri"), "labels")
+    )
+    others = instances(pieces.where(~has_id))
+    return named.unionByName(others.select(F.lit(None).cast("string").alias("secondary_id"), "record_id", "term_iri", "labels"))
+
+
 def typed_instances(pieces: DataFrame, group: str | None = None) -> DataFrame:
     """([group,] record_id, term_iri) of the instances of :func:`instances`, without their labels.
 

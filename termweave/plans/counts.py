@@ -37,6 +37,13 @@ def mapping_instances(spark: SparkSession, folder: str, ontology: str | None = N
     return M.instances(M.split_known(rows, inp.class_iris)).select("record_id", "term_iri", "labels", "keyed")
 
 
+def record_instances_by_secondary_id(spark: SparkSession, folder: str, column: str = "Ontology") -> DataFrame:
+    """Typed record instances identified by a secondary id, held by ``column`` of the mappings, and the record id."""
+    inp = Inputs(spark, folder)
+    keep = ["SourceTermID", "SourceTerm", "MappingScore", column]
+    return M.instances_by_secondary_id(M.split_known(inp.mappings, inp.class_iris, keep), column)
+
+
 def _counts(inp: Inputs, rows: DataFrame, groups: list[str]) -> DataFrame:
     """(Ontology, IRI, Direct, Inherited) for every countable IRI and every group."""
     direct = M.direct_pairs(rows, "Ontology")

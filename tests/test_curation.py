@@ -45,3 +45,28 @@ def test_built_database_answers_like_its_inputs(spark, small_dir):
     rows = [tuple(r) for r in search.search_built_database(spark, small_dir).collect()]
     inputs = [tuple(r) for r in search.run_example_queries(spark, small_dir).collect()]
     assert rows and sorted(map(str, rows)) == sorted(map(str, inputs))
+
+
+def test_instances_by_secondary_id(spark):
+    from termweave.operators import mappings as M
+
+    # made-up mapping pieces: a repeated row, two secondary ids for one record, and rows without one
+    rows = [
+        ("r1", "b", "i/1", 0.5, 0, "X"), ("r1", "a", "i/2", 0.9, 1, "X"), ("r1", "a", "i/2", 0.9, 1, "X"),
+        ("r1", None, "i/3", 0.4, 0, "Y"), ("r1", "c", "i/4", 0.4, 0, ""), ("r1", "c", "i/4", 0.4, 0, None),
+    ]
+    pieces = spark.createDataFrame(
+        rows, "SourceTermID string, SourceTerm string, MappedTermIRI string, MappingScore double, piece_index int, second string"
+    )
+    got = sorted(map(tuple, M.instances_by_secondary_id(pieces, "second").collect()), key=str)
+    assert got == sorted([("X", "r1", "i/2", ["a", "b"]), ("Y", "r1", "i/3", []), *[(None, "r1", "i/4", ["c"])] * 2], key=str)
+
+
+def test_records_are_found_by_a_cross_reference(spark, small_dir):
+    from termweave.plans.context import Inputs
+
+    inp = Inputs(spark, small_dir)
+    mapped = inp.mappings.selectExpr("MappedTermCURIE AS Subject")
+    xref = inp.cross_references.join(mapped, "Subject", "left_semi").orderBy("Object").first()
+    found = search.records_by_cross_reference(spark, small_dir, xref=xref.Object).collect()
+    assert xref.Subject in {r.OntologyTermID for r in found}
