@@ -1,55 +1,81 @@
-"""Passages that documents repeat, found by hashing lines cut into sentences.
+"""Passages that documents repeat, found by hashing lines cut into phrases.
 
-Every unit (a sentence, or a line without one) is normalised and hashed, and equal hashes are grouped
-over all documents.  The occurrence in the smallest doc_id, and there the first, stays.  Other
-occurrences are removed where they follow each other to a passage of some length; removals are given as
-offsets into the original text.
+Every unit (a phrase, or a line without cuts) is normalised and hashed, and equal hashes are grouped
+over all documents.  Lines are cut at the ends of sentences and after words that their own hash picks,
+so a copied passage is cut alike wherever it stands.  The occurrence in the smallest doc_id, and there
+the first, stays.  Other occurrences are removed where they follow each other to a passage of some
+length; removals are given as offsets into the original text.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termweave.llm.text_batches import text_slices
+from termweave.llm.text_batches import joined_bytes, run_hashes, text_slices
 from termweave.operators.materialize import checkpointed
 
 #: Shorter passages are too common to say that a text was copied.
 MIN_PASSAGE_WORDS = 25
-#: Units of fewer words count as repeated only together with the unit before them.
+#: Units of fewer words count as repeated only together with words before them, this many in all.
 MIN_UNIT_WORDS = 4
-
-_UNIT = re.compile(r"\S(?:[^\n]*?[.!?](?=\s|$)|[^\n]*)", re.MULTILINE)
-
-
-def text_units(text: str) -> Iterator[tuple[int, int, int, int]]:
-    """Hash, start, end and number of words of each unit, in order; offsets count code points."""
-    from xxhash import xxh3_64_intdigest
-
-    before = 0
-    for match in _UNIT.finditer(text):
-        words = match.group().lower().split()
-        seed = before if len(words) < MIN_UNIT_WORDS else 0
-        before = xxh3_64_intdigest(" ".join(words).encode(), seed)
-        yield before - (1 << 63), match.start(), match.end(), len(words)
+#: One word in so many ends a unit.
+PHRASE_WORDS = 8
+
+
+def _word_table() -> np.ndarray:
+    """White space 0, other bytes as they are, A to Z in lower case."""
+    table = np.arange(256, dtype=np.uint64)
+    table[ord("A") : ord("Z") + 1] += np.uint64(32)
+    table[[32, *range(9, 14)]] = 0
+    return table
+
+
+_WORD_BYTES = _word_table()
+_SENTENCE_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
+
+
+def text_units(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Text number, hash, start, end and number of words of each unit, in order; offsets count code points."""
+    data, starts = joined_bytes(texts)
+    values = _WORD_BYTES[data]
+    inside = values > 0
+    first = np.flatnonzero(inside & ~np.append(False, inside[:-1]))
+    last = np.flatnonzero(inside & ~np.append(inside[1:], False))
+    if not len(first):
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
+    words = run_hashes(values, first)
+    line = np.searchsorted(np.flatnonzero(data == 10), first)  # every text ends with a line end
+    closes = _SENTENCE_ENDS[data[last]] | (words % np.uint64(PHRASE_WORDS) == 0) | np.append(line[1:] != line[:-1], True)
+    ends = np.flatnonzero(closes)
+    begins = np.append(0, ends[:-1] + 1)
+    n_words = ends - begins + 1
+    text = np.searchsorted(starts, first[ends], side="right") - 1
+    first_word = np.searchsorted(first, starts[text])
+    short = n_words < MIN_UNIT_WORDS
+    digests = run_hashes(words, begins)
+    digests[short] = 0
+    for back in range(MIN_UNIT_WORDS):
+        at = ends[short] - back
+        known = at >= first_word[short]
+        digests[short] = digests[short] * np.uint64(0x9E3779B97F4A7C15) + np.where(known, words[at], np.uint64(back))
+    characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+    before = characters[starts[text]]
+    return text, digests.view(np.int64), characters[first[begins]] - before, characters[last[ends] + 1] - before, n_words
 
 
 def _units(documents: DataFrame) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            rows = [
-                (digest, doc_id, number, start, end, words)
-                for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
-                for number, (digest, start, end, words) in enumerate(text_units(text or ""))
-            ]
-            types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32())
-            columns = zip(*rows) if rows else [[]] * 6
-            names = ["digest", "doc_id", "unit", "start", "end", "words"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+            text, digests, start, end, words = text_units(batch.column("text"))
+            unit = np.arange(len(text)) - np.searchsorted(text, text)
+            counts = [pa.array(c, pa.int32()) for c in (unit, start, end, words)]
+            columns = [pa.array(digests), batch.column("doc_id").take(pa.array(text)), *counts]
+            yield pa.RecordBatch.from_arrays(columns, ["digest", "doc_id", "unit", "start", "end", "words"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         cut, "digest long, doc_id long, unit int, start int, end int, words int"
@@ -59,7 +85,7 @@ def _units(documents: DataFrame) -> DataFrame:
 def repeated_passages(documents: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
     """One row per passage to remove: doc_id, start, end, n_words and kept_doc_id, where it stays.
 
-    Case and white space do not matter.  A passage is a run of consecutive units that all occur
+    The case of A to Z and white space do not matter.  A passage is a run of consecutive units that all occur
     earlier in the ranking by (doc_id, place), with at least ``min_words`` words together; it may also
     repeat its own document.  ``kept_doc_id`` holds the first of its units.  Offsets count code points,
     the end is exclusive.  Null and empty texts have no units; rows without a doc_id are left out, and
