@@ -21,7 +21,8 @@ from termweave.operators.materialize import broadcast_if_small, checkpointed
 
 WINDOW_WORDS = 10
 #: Benchmark text searched for in one pass over the documents; more items take more passes.
-PASS_BYTES = 32 << 20
+#: Its windows take about fifty times as much memory in a Python worker.
+PASS_BYTES = 8 << 20
 #: Stretch of text that one search position works through.
 STRETCH = 256
 SHIFT_BITS = 20
@@ -207,12 +208,13 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, pass_byt
     Null texts have no words; items without words match nothing; repeated items and repeated
     documents are treated as separate rows.  The benchmark is read in parts of at most about
     ``pass_bytes`` of text (one item at least), each broadcast and searched for in one pass; with
-    several parts a document's hits are united by its row.
+    several parts the hits of a row are united.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-total // pass_bytes) or 1
-    documents = documents.select("doc_id", "text")
+    # repeated rows are told apart by doc_id and text only, so a digest of the text goes with them
+    documents = documents.select("doc_id", "text", F.xxhash64("text").alias("_digest"))
     part_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
     if parts == 1:
         found = _search(documents, [tuple(r) for r in items.collect()])
@@ -221,11 +223,13 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, pass_byt
         found = passes[0]
         for more in passes[1:]:
             found = found.unionByName(more)
-        # repeated rows of one doc_id and word count have the same hits or add to them
-        found = found.groupBy("doc_id", "n_words").agg(
-            F.array_sort(F.flatten(F.collect_list("hit_words"))).alias("hit_words"),
-            F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
+        # every pass gives each row once; rows that repeat a document have equal hits in every pass
+        found = found.groupBy("doc_id", "_digest", "n_words").agg(
+            F.array_sort(F.flatten(F.collect_set("hit_words"))).alias("hit_words"),
+            F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
+            (F.count("*") / parts).cast("int").alias("_rows"),
         )
+        found = found.withColumn("_row", F.explode(F.array_repeat(F.lit(0), F.col("_rows"))))
     covered = F.aggregate(
         "hit_words",
         F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("upto")),

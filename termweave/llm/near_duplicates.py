@@ -32,6 +32,8 @@ TREE_DEPTH = 5
 FAMILY_AGREEMENT = 0.5
 #: Signatures that agree in this share stand for documents so close that one can represent the other.
 LEADER_AGREEMENT = 0.95
+#: Documents of a branch that are searched for families together with as many others.
+BLOCK_DOCUMENTS = 1 << 14
 #: Word n-grams of a family that one task compares with as many others.
 BLOCK_SHINGLES = 1 << 20
 
@@ -137,12 +139,12 @@ def _sketches(documents: DataFrame, depth: int) -> DataFrame:
 
 
 def _family_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In every branch, link each document to one document of its family.
+    """In every block of a branch, link each document to one document of its family.
 
     Documents are compared with leaders only.  A document that nearly equals a leader needs no
     comparisons of its own: whatever is similar to it agrees with the leader well enough, too.
     """
-    for branch in runs_of(batches, "branch"):
+    for branch in runs_of(batches, "block"):
         ids = branch.column("doc_id").to_numpy()
         signatures = np.frombuffer(b"".join(branch.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
         family = np.arange(len(ids))
@@ -201,6 +203,20 @@ def _compare(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator[p
         )
 
 
+def _in_blocks(rows: DataFrame, group: str, blocks: DataFrame) -> DataFrame:
+    """Deal the rows of each group to blocks, so that each row meets every other one of its group in some block.
+
+    ``blocks`` has the number of parts of each group; groups without an entry stay whole.  Adds ``block``
+    and ``side``: 0 for a part by itself, 1 and 2 for the two parts of a pair.
+    """
+    rows = rows.join(blocks, group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
+    block = F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))
+    return rows.select("*", block.alias("block"), side.alias("side")).drop("blocks", "own", "other")
+
+
 def near_duplicate_classes(
     documents: DataFrame, similarity: float = SIMILARITY, target_recall: float = TARGET_RECALL
 ) -> DataFrame:
@@ -219,22 +235,19 @@ def near_duplicate_classes(
     )
     texts = checkpointed(texts)
     # one sketch for each different text
-    different = sketches.join(texts.withColumnRenamed("first", "doc_id"), ["set_a", "set_b", "doc_id"], "left_semi")
+    different = checkpointed(
+        sketches.join(texts.withColumnRenamed("first", "doc_id"), ["set_a", "set_b", "doc_id"], "left_semi")
+    )
     branches = different.select(F.explode("branches").alias("branch"), "doc_id", "signature")
-    links = branches.repartition("branch").sortWithinPartitions("branch").mapInArrow(_family_links, "a long, b long")
+    large = branches.groupBy("branch").count().where(F.col("count") > BLOCK_DOCUMENTS)
+    large = checkpointed(large.select("branch", F.ceil(F.col("count") / BLOCK_DOCUMENTS).cast("int").alias("blocks")))
+    dealt = _in_blocks(branches, "branch", broadcast_if_small(large)).select("block", "doc_id", "signature")
+    links = dealt.repartition("block").sortWithinPartitions("block").mapInArrow(_family_links, "a long, b long")
     families = checkpointed(connected_components(links))
 
-    members = families.join(texts.select(F.col("first").alias("node"), "copies", "n"), "node")
+    members = families.join(texts.select(F.col("first").alias("node"), "copies", "n"), "node").withColumnRenamed("node", "doc_id")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = members.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    # a block meets itself and every other block of its family once
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    low, high = F.least("own", "other"), F.greatest("own", "other")
-    # 0: a block with itself, 1 and 2: the two blocks of a pair
-    side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
-    members = members.select(
-        F.col("node").alias("doc_id"), "copies", F.xxhash64("component", low, high).alias("block"), side.alias("side")
-    )
+    members = _in_blocks(members, "component", blocks).select("doc_id", "copies", "block", "side")
     listed = _shingle_sets(documents.join(families.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"))
     rows = listed.join(members, "doc_id").select("block", "doc_id", "side", "copies", "shingles")
 

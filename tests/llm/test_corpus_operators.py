@@ -86,6 +86,8 @@ def test_benchmark_passages(spark, documents, texts):
     assert got == expected and sum(e[-1] for e in expected.values()) > 5
     parts = decontamination.find_benchmark_passages(documents, benchmark, pass_bytes=60)  # several passes
     assert {r.doc_id: (r.n_words, r.n_hit, len(r["items"])) for r in parts.collect()} == {i: e[:3] for i, e in expected.items()}
+    twice = documents.unionByName(documents)  # repeated rows stay repeated in any number of passes
+    assert decontamination.find_benchmark_passages(twice, benchmark, pass_bytes=60).count() == 2 * len(expected)
 
 
 def test_shared_lines(documents, texts, nothing):
@@ -138,6 +140,7 @@ def test_near_duplicates(documents, texts, nothing):
 def test_near_duplicates_in_several_blocks(documents, monkeypatch):
     whole = sorted(map(tuple, near_duplicates.near_duplicate_classes(documents).collect()))
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 700)
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 3)
     assert sorted(map(tuple, near_duplicates.near_duplicate_classes(documents).collect())) == whole
 
 
