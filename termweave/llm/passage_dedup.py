@@ -95,7 +95,8 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_PASSAGE_WORDS)
     place = F.struct("doc_id", "unit")
     # the smallest place of each hash, combined before the shuffle
     firsts = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = units.join(firsts.drop("n"), "digest").where(place != F.col("first"))
+    # read back from disk, so that the join is free to split the units of a very common phrase
+    later = units.join(checkpointed(firsts.drop("n")), "digest").where(place != F.col("first"))
     in_order = Window.partitionBy("doc_id").orderBy("unit")
     runs = later.withColumn("run", F.col("unit") - F.dense_rank().over(in_order))
     return (
