@@ -12,10 +12,10 @@ joined with the mappings once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termweave.operators.materialize import broadcast_if_small
+from termweave.operators.materialize import broadcast_if_small, checkpointed
 
 EXACT = "exact"
 DIRECT = "direct_subclasses"
@@ -140,3 +140,50 @@ def search_with_subclasses(mappings: DataFrame, edges: DataFrame, term: str) ->
     spark = mappings.sparkSession
     terms = spark.createDataFrame([(term,)], "via string")
     return search_terms(mappings, subclass_terms(edges.where(F.col("Object") == F.lit(term)), terms))
+
+
+WORD = r"[\p{L}\p{M}\p{Nd}]+"
+
+
+def distinct_words(text: Column) -> Column:
+    """The different words of a text in lower case, sorted; none for a null text."""
+    words = F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))))
+    return F.coalesce(words, F.array().cast("array<string>"))
+
+
+def gain_over_keywords(labels: DataFrame, records: DataFrame, mappings: DataFrame, entailed: DataFrame) -> DataFrame:
+    """Per term: records found by its id with all subclasses, by the words of its label, by both, and by the id only.
+
+    Records with the same words and the same mapped terms are handled as one.  A label is compared only
+    with traits that hold its rarest word.
+    """
+    terms = mappings.where("MappedTermCURIE is not null").groupBy(F.col("SourceTermID").alias("id"))
+    terms = terms.agg(F.array_sort(F.collect_set("MappedTermCURIE")).alias("terms"))
+    none = F.array().cast("array<string>")
+    profiles = records.select("id", distinct_words(F.col("trait")).alias("words")).join(terms, "id", "left")
+    profiles = profiles.groupBy("words", F.coalesce("terms", none).alias("terms")).agg(F.count("*").alias("n"))
+    profiles = checkpointed(profiles.withColumn("profile", F.xxhash64("words", F.lit("|"), "terms")))
+
+    below = subclass_terms(entailed, labels.select(F.col("Subject").alias("via")))
+    by_id = profiles.select("profile", F.explode("terms").alias("match")).join(below, "match")
+    by_id = by_id.select(F.col("via").alias("Subject"), "profile", F.lit(1).alias("id"), F.lit(0).alias("keyword"))
+
+    words = profiles.select("profile", "words", F.explode("words").alias("word"))
+    spread = words.groupBy("word").agg(F.count("*").alias("spread"))
+    wanted = labels.select("Subject", distinct_words(F.col("Object")).alias("wanted"))
+    each = wanted.select("Subject", "wanted", F.explode("wanted").alias("word")).join(spread, "word", "left")
+    rarest = each.groupBy("Subject", "wanted").agg(F.min(F.struct(F.coalesce("spread", F.lit(0)), "word")).alias("r"))
+    by_word = words.join(rarest.select("Subject", "wanted", F.col("r.word").alias("word")), "word")
+    by_word = by_word.where(F.size(F.array_except("wanted", "words")) == 0)
+    by_word = by_word.select("Subject", "profile", F.lit(0).alias("id"), F.lit(1).alias("keyword"))
+
+    found = by_id.unionByName(by_word).groupBy("Subject", "profile").agg(F.max("id").alias("id"), F.max("keyword").alias("keyword"))
+    n = F.col("n")
+    sums = found.join(profiles.select("profile", "n"), "profile").groupBy("Subject").agg(
+        F.sum(F.col("id") * n).alias("ontology_records"),
+        F.sum(F.col("keyword") * n).alias("keyword_records"),
+        F.sum(F.col("id") * F.col("keyword") * n).alias("both_records"),
+        F.sum(F.col("id") * (1 - F.col("keyword")) * n).alias("missed_by_keywords"),
+    )
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in sums.columns[1:]]
+    return labels.select("Subject", "Object").join(sums, "Subject", "left").select("Subject", "Object", *counts)

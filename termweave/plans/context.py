@@ -19,45 +19,53 @@ from termweave.sources.tables import Tables
 
 
 class Inputs:
-    """The input tables of ``folder`` plus derived ontology and record tables."""
+    """The input tables of ``folder`` plus derived ontology and record tables.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``only`` maps table names to SQL conditions; of these tables only the rows that meet them are read.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, only: dict[str, str] | None = None):
         self.spark = spark
         self.folder = folder
+        self.only = only or {}
         self.tables = Tables(spark, folder)
 
+    def _table(self, name: str) -> DataFrame:
+        rows = getattr(self.tables, name)
+        return rows.where(self.only[name]) if name in self.only else rows
+
     # raw tables
     @property
     def statements(self) -> DataFrame:
-        return self.tables.onto_statements
+        return self._table("onto_statements")
 
     @property
     def edges(self) -> DataFrame:
-        return self.tables.onto_edges
+        return self._table("onto_edges")
 
     @property
     def entailed_edges(self) -> DataFrame:
-        return self.tables.onto_entailed_edges
+        return self._table("onto_entailed_edges")
 
     @property
     def mappings(self) -> DataFrame:
-        return self.tables.trait_mappings
+        return self._table("trait_mappings")
 
     @property
     def study_records(self) -> DataFrame:
-        return self.tables.study_records
+        return self._table("study_records")
 
     @property
     def publications(self) -> DataFrame:
-        return self.tables.publications
+        return self._table("publications")
 
     @property
     def search_requests(self) -> DataFrame:
-        return self.tables.search_requests
+        return self._table("search_requests")
 
     @property
     def catalog(self) -> DataFrame:
-        return self.tables.ontology_catalog
+        return self._table("ontology_catalog")
 
     def mappings_of(self, ontology: str) -> DataFrame:
         """Mapping rows pointing into one ontology (acronym compared exactly)."""

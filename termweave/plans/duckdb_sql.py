@@ -470,6 +470,22 @@ SEARCH_ALL_SQL = _with(f"""
 terms AS (SELECT 'XFO:0000022' AS t UNION SELECT Subject FROM entailed WHERE Object = 'XFO:0000022')
 SELECT DISTINCT {_RESULT} FROM trait_mappings WHERE MappedTermCURIE IN (SELECT t FROM terms) ORDER BY RecordID""")
 
+_WORDS = "list_distinct(regexp_extract_all(lower({}), '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+'))"
+GAIN_OVER_KEYWORDS_SQL = _with(f"""
+{_CURRENT.strip()},
+texts AS (SELECT id, {_WORDS.format("trait")} AS words FROM current_records),
+wanted AS (SELECT Subject, Object, {_WORDS.format("Object")} AS words FROM labels),
+by_word AS (SELECT Subject, id FROM wanted w JOIN texts t ON len(w.words) > 0 AND list_has_all(t.words, w.words)),
+below AS (SELECT Subject AS term, Subject AS match FROM labels UNION SELECT Object, Subject FROM entailed),
+by_id AS (SELECT DISTINCT b.term AS Subject, c.id FROM below b JOIN trait_mappings m ON m.MappedTermCURIE = b.match
+          JOIN current_records c ON c.id = m.SourceTermID),
+n_id AS (SELECT Subject, count(*) AS n FROM by_id GROUP BY 1),
+n_word AS (SELECT Subject, count(*) AS n FROM by_word GROUP BY 1),
+n_both AS (SELECT Subject, count(*) AS n FROM by_id JOIN by_word USING (Subject, id) GROUP BY 1)
+SELECT w.Subject, w.Object, coalesce(i.n, 0) AS ontology_records, coalesce(k.n, 0) AS keyword_records,
+       coalesce(b.n, 0) AS both_records, coalesce(i.n, 0) - coalesce(b.n, 0) AS missed_by_keywords
+FROM wanted w LEFT JOIN n_id i USING (Subject) LEFT JOIN n_word k USING (Subject) LEFT JOIN n_both b USING (Subject)""")
+
 SEARCH_MODE_COUNTS_SQL = _SEARCH_MODES + """
 SELECT r.term, m.mode, (SELECT count(*) FROM results x WHERE x.term = r.term AND x.mode = m.mode) AS result_count
 FROM req r, modes m"""

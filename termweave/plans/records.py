@@ -100,10 +100,15 @@ def unmapped_records(spark: SparkSession, folder: str, min_score: float = DEFAUL
     return inp.current_records.join(accepted, "id", "left_anti").select("id", "trait")
 
 
+def read_record_dump(spark: SparkSession, folder: str, rejects_dir: str) -> DataFrame:
+    """All records of the raw dump; lines that cannot be read go to the table of rejects in ``rejects_dir``."""
+    parsed = checkpointed(parse_dump(read_table(spark, folder, "record_dump")))
+    sinks.write_table(parsed.where("id is null").select("line_id", "line"), rejects_dir, "rejected_lines")
+    return parsed.where("id is not null").drop("line_id", "line")
+
+
 def ingest_record_dump(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The metadata table read from the raw dump; lines that cannot be read go to the table of rejects."""
     db = out_dir or work_dir(spark, "dump")
-    parsed = checkpointed(parse_dump(read_table(spark, folder, "record_dump")))
-    sinks.write_table(parsed.where("id is null").select("line_id", "line"), db, "rejected_lines")
-    records = R.ingest(parsed.where("id is not null")).drop("line_id", "line")
+    records = R.ingest(read_record_dump(spark, folder, db))
     return spark.read.parquet(sinks.write_table(records, db, "records_metadata"))

@@ -286,3 +286,9 @@ def search_built_database(
         for name in ("records_mappings", f"{PRIMARY_ONTOLOGY}_edges", f"{PRIMARY_ONTOLOGY}_entailed_edges")
     )
     return S.search_many(mappings, _requests(spark, terms), edges, entailed)
+
+
+def search_gain_over_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Per term, how many current records the ontology search finds that a keyword search for its label misses."""
+    inp = Inputs(spark, folder)
+    return S.gain_over_keywords(inp.labels, inp.current_records, inp.mappings, inp.entailed)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from termweave.plans import build, counts, ontology, records, search, text_mapping
+from termweave.plans import build, counts, databases, ontology, records, search, text_mapping
 from termweave.plans import duckdb_sql as Q
 
 # name: (job, sql, sorted_by) -- sorted_by names a column the job's rows must be ordered by
 CASES = {
+    "refresh_search_database": (databases.refresh_search_database, Q.LABELS_WITH_COUNTS_SQL, None),
+    "search_gain_over_keywords": (search.search_gain_over_keywords, Q.GAIN_OVER_KEYWORDS_SQL, None),
     "iri_to_curie": (ontology.iri_to_curie, Q.IRI_TO_CURIE_SQL, None),
     "normalize_identifier_lists": (ontology.normalize_identifier_lists, Q.NORMALIZED_EDGE_OBJECTS_SQL, None),
     "curie_to_iri": (ontology.curie_to_iri, Q.CLASS_IRIS_SQL, None),
