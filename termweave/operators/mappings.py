@@ -2,9 +2,10 @@
 
 Counting follows set semantics: Direct counts distinct record ids mapped to
 a term's IRI exactly; Inherited counts the distinct record ids of instances
-typed by the term or by any subclass, minus the Direct ones.  Distinct
-counts are computed on (term, record) pairs, so a root term that reaches
-every record is spread over all shuffle partitions instead of one task.
+typed by the term or by any subclass, minus the Direct ones.  Records with
+one term are counted per term and the counts are added up through the
+hierarchy; only records with several terms are expanded to pairs with all
+their terms' ancestors.
 
 Every counting function takes a ``group`` column (an ontology acronym) so
 that per-ontology counts are one job over all groups rather than a loop.
@@ -12,9 +13,11 @@ that per-ontology counts are one job over all groups rather than a loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termweave.operators.materialize import checkpointed
+
 SCORE_BIN_WIDTH = 0.05
 PIECE_COLUMNS = ("SourceTermID", "SourceTerm", "MappedTermIRI", "piece_index", "MappingScore")
 
@@ -159,27 +162,49 @@ def direct_pairs(mappings: DataFrame, group: str) -> DataFrame:
     )
 
 
-def reached_pairs(instance_rows: DataFrame, ancestors: DataFrame, group: str) -> DataFrame:
-    """Distinct ([group], IRI, record) pairs of instances typed by a term or any subclass.
+def record_terms(direct: DataFrame, typed: DataFrame, group: str) -> DataFrame:
+    """([group], record_id, IRI, direct, typed, single): the terms of each record, each once.
 
-    ``ancestors`` holds (desc_iri, IRI) pairs, reflexive pairs included.
-    Instances are deduplicated before the expansion so each (term, record)
-    is expanded once.
+    ``single`` tells that the record has no other term, neither mapped directly nor as an instance.
     """
-    typed = instance_rows.select(group, F.col("term_iri").alias("desc_iri"), "record_id").distinct()
-    return typed.join(ancestors, "desc_iri").select(group, "IRI", "record_id").distinct()
+    rows = direct.select(group, "record_id", "IRI", F.lit(True).alias("direct"), F.lit(False).alias("typed")).unionByName(
+        typed.select(group, "record_id", F.col("term_iri").alias("IRI"), F.lit(False).alias("direct"), F.lit(True).alias("typed"))
+    )
+    once = rows.groupBy(group, "record_id", "IRI").agg(F.max("direct").alias("direct"), F.max("typed").alias("typed"))
+    record = Window.partitionBy(group, "record_id")
+    return once.withColumn("single", F.min("IRI").over(record) == F.max("IRI").over(record))
+
+
+def inherited_counts(pairs: DataFrame, ancestors: DataFrame, group: str) -> DataFrame:
+    """([group], IRI, Inherited) from the rows of :func:`record_terms` and (desc_iri, IRI) pairs, reflexive ones included."""
+    per_term = (
+        pairs.where("single and typed")
+        .groupBy(group, F.col("IRI").alias("desc_iri"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if("direct").alias("own"))
+    )
+    added = F.col("n") - F.when(F.col("desc_iri") == F.col("IRI"), F.col("own")).otherwise(0)
+    from_single = per_term.join(ancestors, "desc_iri").select(group, "IRI", added.alias("n"))
+
+    several = pairs.where("not single")
+    reached = several.where("typed").select(group, F.col("IRI").alias("desc_iri"), "record_id").join(ancestors, "desc_iri")
+    reached = reached.select(group, "IRI", "record_id", F.lit(False).alias("direct"))
+    both = reached.unionByName(several.where("direct").select(group, "IRI", "record_id", "direct"))
+    not_direct = both.groupBy(group, "IRI", "record_id").agg(F.max("direct").alias("direct")).where("not direct")
+    from_several = not_direct.select(group, "IRI", F.lit(1).cast("long").alias("n"))
+    return from_single.unionByName(from_several).groupBy(group, "IRI").agg(F.sum("n").alias("Inherited"))
 
 
 def term_counts(
-    terms: DataFrame, groups: list[str], direct: DataFrame, reached: DataFrame, group: str = "Ontology"
+    terms: DataFrame, groups: list[str], direct: DataFrame, typed: DataFrame, ancestors: DataFrame, group: str = "Ontology"
 ) -> DataFrame:
-    """(group, IRI, Direct, Inherited) for every term IRI and every group value, zeros included."""
-    direct_n = direct.groupBy(group, "IRI").agg(F.count(F.lit(1)).alias("Direct"))
-    inherited_n = (
-        reached.join(direct, [group, "IRI", "record_id"], "left_anti")
-        .groupBy(group, "IRI")
-        .agg(F.count(F.lit(1)).alias("Inherited"))
-    )
+    """(group, IRI, Direct, Inherited) for every term IRI and every group value, zeros included.
+
+    ``direct`` holds (group, IRI, record_id) of mapping rows, ``typed`` (group, term_iri, record_id) of
+    instances, and ``ancestors`` distinct (desc_iri, IRI) pairs, reflexive ones included.
+    """
+    pairs = checkpointed(record_terms(direct, typed, group))
+    direct_n = pairs.where("direct").groupBy(group, "IRI").agg(F.count(F.lit(1)).alias("Direct"))
+    inherited_n = inherited_counts(pairs, ancestors, group)
     grid = terms.select("IRI").distinct().withColumn(group, F.explode(F.array(*[F.lit(g) for g in groups])))
     return (
         grid.join(direct_n, [group, "IRI"], "left")

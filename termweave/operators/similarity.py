@@ -15,21 +15,31 @@ of the sum of squared weights) stays below the score threshold.  If a trait
 and a term text share no kept 3-gram, each shared 3-gram lies in the left-out
 tail of the side whose tail starts earlier in the global order, so their
 score is below the threshold.  Joining kept 3-grams therefore finds every
-pair that can qualify; those pairs are then scored exactly over all their
-shared 3-grams.  The 3-grams shared by most texts, the hot keys of the join,
-are exactly the ones left out.
+pair that can qualify.  The 3-grams shared by most texts, the hot keys of the
+join, are exactly the ones left out.
+
+Each kept 3-gram carries the joint weight of itself and all more common ones.
+What a pair can still score from a shared 3-gram on is at most the product of
+the two, so the join itself drops rows that come too late in the order, and
+pairs whose shared weight plus the rest cannot reach the threshold are dropped
+before scoring.  A trait that equals a term text scores 1 with it, so its
+threshold is the lowest score that rounds to 1.  Pairs that are left are scored
+exactly over all their shared 3-grams.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termweave.operators.materialize import checkpointed
+
 NGRAM = 3
 SCORE_DECIMALS = 3
+#: Sums of the same weights in another order may differ by less than this.
+ROUNDING = 1e-9
 
 
 def normalised_text(text: Column) -> Column:
@@ -74,15 +84,33 @@ def unit_vectors(tf: DataFrame, idf: DataFrame, key: str, unseen: Column) -> Dat
 
 
 def kept_grams(vectors: DataFrame, key: str, threshold: float) -> DataFrame:
-    """(gram, key) rows of the 3-grams each vector keeps for the candidate join.
+    """(gram, key, w, rest) rows of the 3-grams each vector keeps for the candidate join.
 
     Per vector, 3-grams are taken in the global order from the most common
     (df over the term texts, ties by the 3-gram); they are left out while the
-    sum of their squared weights stays below threshold², and the rest is kept.
+    sum of their squared weights stays below threshold², and the others are kept.
+    ``rest`` is that sum up to and including the 3-gram.
     """
     order = Window.partitionBy(key).orderBy(F.col("df").desc(), F.col("gram"))
-    running = vectors.withColumn("cum", F.sum(F.col("w") * F.col("w")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return running.where(F.col("cum") >= F.lit(threshold * threshold)).select("gram", key)
+    running = vectors.withColumn("rest", F.sum(F.col("w") * F.col("w")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return running.where(F.col("rest") >= F.lit(threshold * threshold)).select("gram", key, "w", "rest")
+
+
+def candidate_pairs(
+    queries: DataFrame, documents: DataFrame, q_vec: DataFrame, d_vec: DataFrame, threshold: float, q_key: str, d_key: str
+) -> DataFrame:
+    """(q, d) pairs that may score ``threshold`` or more after rounding; no such pair is missing."""
+    half = 0.5 * 10 ** (-SCORE_DECIMALS)
+    bound = max(threshold - half - ROUNDING, 0.0)
+    known = documents.select("text", F.lit(max(1 - half - ROUNDING, bound)).alias("least")).distinct()
+    least = queries.join(known, "text", "left").select(q_key, F.coalesce("least", F.lit(bound)).alias("least"))
+    probes = kept_grams(q_vec, q_key, bound).join(least, q_key).where("rest >= least * least")
+    probes = probes.select("gram", q_key, "least", F.col("w").alias("wq"), F.col("rest").alias("rest_q"))
+    index = kept_grams(d_vec, d_key, bound).select("gram", d_key, F.col("w").alias("wd"), F.col("rest").alias("rest_d"))
+    shared = probes.join(index, "gram").where("rest_q * rest_d >= least * least")
+    after = F.sqrt(F.greatest(F.expr("rest_q - wq * wq"), F.lit(0.0)) * F.greatest(F.expr("rest_d - wd * wd"), F.lit(0.0)))
+    reach = shared.groupBy(q_key, d_key, "least").agg((F.sum(F.expr("wq * wd")) + F.min(after)).alias("reach"))
+    return reach.where("reach >= least").select(q_key, d_key)
 
 
 def best_matches(
@@ -94,18 +122,12 @@ def best_matches(
     smallest ``rank`` wins among equal rounded scores.  Texts are already
     normalised and distinct per key.
     """
-    d_tf = term_frequencies(documents, d_key, "text").persist(StorageLevel.MEMORY_AND_DISK)
+    d_tf = checkpointed(term_frequencies(documents, d_key, "text"))
     idf, unseen = idf_table(d_tf, d_key)
-    # both vector tables are read by the index, the candidate join and the scoring
-    d_vec = unit_vectors(d_tf, idf, d_key, unseen).persist(StorageLevel.MEMORY_AND_DISK)
-    q_vec = unit_vectors(term_frequencies(queries, q_key, "text"), idf, q_key, unseen).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    # a pair rounding up to the threshold must not be lost: index with a slightly lower bound
-    bound = max(threshold - 0.5 * 10 ** (-SCORE_DECIMALS), 0.0)
-    index = kept_grams(d_vec, d_key, bound)
-    probes = kept_grams(q_vec, q_key, bound)
-    pairs = probes.join(index, "gram").select(q_key, d_key).distinct()
+    # both vector tables are read by the candidate join and the scoring
+    d_vec = checkpointed(unit_vectors(d_tf, idf, d_key, unseen))
+    q_vec = checkpointed(unit_vectors(term_frequencies(queries, q_key, "text"), idf, q_key, unseen))
+    pairs = candidate_pairs(queries, documents, q_vec, d_vec, threshold, q_key, d_key)
     scored = (
         pairs.join(q_vec.select(q_key, "gram", F.col("w").alias("wq")), q_key)
         .join(d_vec.select(d_key, "gram", F.col("w").alias("wd")), [d_key, "gram"])

@@ -161,15 +161,26 @@ def test_instances_merge_rows_of_a_record_url(spark):
 
 
 def test_inherited_counts_are_not_sums_of_children(spark):
-    # record x is mapped under both children of the root: it counts once for the root
+    # made-up records: x is mapped under both children of the root and counts once for it, y under one;
+    # z has the term c1 from a row of two terms, so it is no direct record of c1; w has no id; u is direct on an unknown term
     terms = spark.createDataFrame([("root",), ("c1",), ("c2",)], "IRI string")
-    direct = spark.createDataFrame([("g", "c1", "x"), ("g", "c2", "x"), ("g", "c2", "y")], "Ontology string, IRI string, record_id string")
-    reached = spark.createDataFrame(
-        [("g", t, r) for t, r in [("c1", "x"), ("c2", "x"), ("c2", "y"), ("root", "x"), ("root", "y")]],
+    direct = spark.createDataFrame(
+        [("g", "c1", "x"), ("g", "c2", "x"), ("g", "c2", "y"), ("g", "c2", "y"), ("g", "gone", "u"), ("h", "root", "x")],
         "Ontology string, IRI string, record_id string",
     )
-    got = {r.IRI: (r.Direct, r.Inherited) for r in mappings.term_counts(terms, ["g"], direct, reached).collect()}
-    assert got == {"root": (0, 2), "c1": (1, 0), "c2": (2, 0)}
+    typed = spark.createDataFrame(
+        [("g", "c1", "x"), ("g", "c2", "x"), ("g", "c2", "y"), ("g", "c2", "y"), ("g", "c1", "z"), ("g", "c2", None), ("h", "root", "x")],
+        "Ontology string, term_iri string, record_id string",
+    )
+    ancestors = spark.createDataFrame(
+        [("c1", "c1"), ("c2", "c2"), ("root", "root"), ("c1", "root"), ("c2", "root")], "desc_iri string, IRI string"
+    )
+    counted = mappings.term_counts(terms, ["g", "h"], direct, typed, ancestors).collect()
+    got = {(r.Ontology, r.IRI): (r.Direct, r.Inherited) for r in counted}
+    assert got == {
+        ("g", "root"): (0, 4), ("g", "c1"): (1, 1), ("g", "c2"): (2, 1),
+        ("h", "root"): (1, 0), ("h", "c1"): (0, 0), ("h", "c2"): (0, 0),
+    }
 
 
 def test_best_mapping_ties(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -49,11 +50,25 @@ def brute(docs, queries, threshold):
     return out
 
 
-@pytest.mark.parametrize("threshold", [0.3, 0.6, 0.7, 0.9])
-def test_best_matches_equal_brute_force(spark, threshold):
-    docs = spark.createDataFrame([(d,) for d in DOCS], "raw string").select(SIM.normalised_text(F.col("raw")).alias("d"))
+def best(spark, docs, queries, threshold):
+    docs = spark.createDataFrame([(d,) for d in docs], "raw string").select(SIM.normalised_text(F.col("raw")).alias("d"))
     docs = docs.where(F.length("d") > 0).distinct().select("d", F.col("d").alias("text"), F.col("d").alias("rank"))
-    qs = spark.createDataFrame([(q,) for q in QUERIES], "raw string").select(SIM.normalised_text(F.col("raw")).alias("q"))
+    qs = spark.createDataFrame([(q,) for q in queries], "raw string").select(SIM.normalised_text(F.col("raw")).alias("q"))
     qs = qs.where(F.length("q") > 0).distinct().select("q", F.col("q").alias("text"))
-    got = {r.q: (r.d, r.score) for r in SIM.best_matches(qs, docs, threshold).collect()}
-    assert got == brute(DOCS, QUERIES, threshold)
+    return {r.q: (r.d, r.score) for r in SIM.best_matches(qs, docs, threshold).collect()}
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.6, 0.7, 0.9])
+def test_best_matches_equal_brute_force(spark, threshold):
+    assert best(spark, DOCS, QUERIES, threshold) == brute(DOCS, QUERIES, threshold)
+
+
+@pytest.mark.parametrize("threshold", [0.4, 0.7])
+def test_best_matches_equal_brute_force_on_many_alike_texts(spark, threshold):
+    # made-up texts of few words, so that most pairs share some; repeated words give different texts of score 1
+    words = ["blood", "bone", "density", "level", "of", "serum", "disease", "chronic"]
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices(words, k=rng.randint(1, 5))) for _ in range(240)]
+    texts += ["ab " * 40 + "ab", "ab " * 41 + "ab"]
+    docs, queries = texts[::2], texts[1::2] + texts[:40:2]
+    assert best(spark, docs, queries, threshold) == brute(docs, queries, threshold)
