@@ -21,8 +21,8 @@ join, are exactly the ones left out.
 Each kept 3-gram carries the joint weight of itself and all more common ones.
 What a pair can still score from a shared 3-gram on is at most the product of
 the two, so the join itself drops rows that come too late in the order, and
-pairs whose shared weight plus the rest cannot reach the threshold are dropped
-before scoring.  A trait that equals a term text scores 1 with it, so its
+pairs whose shared weight plus the rest cannot reach the threshold, or a score
+that another term text is sure to have, are dropped before scoring.  A trait that equals a term text scores 1 with it, so its
 threshold is the lowest score that rounds to 1.  Pairs that are left are scored
 exactly over all their shared 3-grams.
 """
@@ -99,7 +99,7 @@ def kept_grams(vectors: DataFrame, key: str, threshold: float) -> DataFrame:
 def candidate_pairs(
     queries: DataFrame, documents: DataFrame, q_vec: DataFrame, d_vec: DataFrame, threshold: float, q_key: str, d_key: str
 ) -> DataFrame:
-    """(q, d) pairs that may score ``threshold`` or more after rounding; no such pair is missing."""
+    """(q, d) pairs among which every query's best matches are, if they score ``threshold`` or more after rounding."""
     half = 0.5 * 10 ** (-SCORE_DECIMALS)
     bound = max(threshold - half - ROUNDING, 0.0)
     known = documents.select("text", F.lit(max(1 - half - ROUNDING, bound)).alias("least")).distinct()
@@ -109,8 +109,10 @@ def candidate_pairs(
     index = kept_grams(d_vec, d_key, bound).select("gram", d_key, F.col("w").alias("wd"), F.col("rest").alias("rest_d"))
     shared = probes.join(index, "gram").where("rest_q * rest_d >= least * least")
     after = F.sqrt(F.greatest(F.expr("rest_q - wq * wq"), F.lit(0.0)) * F.greatest(F.expr("rest_d - wd * wd"), F.lit(0.0)))
-    reach = shared.groupBy(q_key, d_key, "least").agg((F.sum(F.expr("wq * wd")) + F.min(after)).alias("reach"))
-    return reach.where("reach >= least").select(q_key, d_key)
+    # the score lies between the weight of the 3-grams seen so far and that plus what can come after them
+    scores = shared.groupBy(q_key, d_key, "least").agg(F.sum(F.expr("wq * wd")).alias("low"), F.min(after).alias("after"))
+    scores = scores.withColumn("best", F.max("low").over(Window.partitionBy(q_key)) - 2 * half - ROUNDING)
+    return scores.where("low + after >= greatest(least, best)").select(q_key, d_key)
 
 
 def best_matches(
