@@ -36,6 +36,8 @@ LEADER_AGREEMENT = 0.95
 BLOCK_DOCUMENTS = 1 << 14
 #: Word n-grams of a family that one task compares with as many others.
 BLOCK_SHINGLES = 1 << 20
+#: Documents of a family that one task compares with as many others; its matrices grow with their square.
+BLOCK_MEMBERS = 1 << 11
 
 _MASK = (1 << 64) - 1
 _rng = np.random.default_rng(20)
@@ -217,6 +219,12 @@ def _in_blocks(rows: DataFrame, group: str, blocks: DataFrame) -> DataFrame:
     return rows.select("*", block.alias("block"), side.alias("side")).drop("blocks", "own", "other")
 
 
+def _family_blocks(members: DataFrame) -> DataFrame:
+    """The number of parts of each family, so that neither its word n-grams nor its documents are too many for a task."""
+    parts = F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_MEMBERS)
+    return members.groupBy("component").agg(F.ceil(parts).cast("int").alias("blocks"))
+
+
 def near_duplicate_classes(
     documents: DataFrame, similarity: float = SIMILARITY, target_recall: float = TARGET_RECALL
 ) -> DataFrame:
@@ -246,8 +254,7 @@ def near_duplicate_classes(
     families = checkpointed(connected_components(links))
 
     members = families.join(texts.select(F.col("first").alias("node"), "copies", "n"), "node").withColumnRenamed("node", "doc_id")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = _in_blocks(members, "component", blocks).select("doc_id", "copies", "block", "side")
+    members = _in_blocks(members, "component", _family_blocks(members)).select("doc_id", "copies", "block", "side")
     listed = _shingle_sets(documents.join(families.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"))
     rows = listed.join(members, "doc_id").select("block", "doc_id", "side", "copies", "shingles")
 

@@ -142,6 +142,15 @@ def test_near_duplicates_in_several_blocks(documents, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 700)
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 3)
     assert sorted(map(tuple, near_duplicates.near_duplicate_classes(documents).collect())) == whole
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 1 << 20)
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 4)
+    assert sorted(map(tuple, near_duplicates.near_duplicate_classes(documents).collect())) == whole
+
+
+def test_large_families_of_short_documents_are_split(spark):
+    members = spark.range(100_000).selectExpr("id as doc_id", "0L as component", "10L as n")
+    dealt = near_duplicates._in_blocks(members, "component", near_duplicates._family_blocks(members))
+    assert dealt.groupBy("block").count().agg({"count": "max"}).first()[0] < 5000
 
 
 def test_repeated_passages_are_cut_from_later_documents(documents, texts):
