@@ -288,6 +288,31 @@ def test_licenses_are_stated_or_inherited(spark):
     }
 
 
+def test_full_licence_texts_and_wrapped_headers(spark):
+    # real licence texts and headers in invented files
+    folder = os.path.join(os.path.dirname(licenses.__file__), "license_texts")
+    files, expected = [("none/a.py", "print(1)")], {"none/a.py": None}
+    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0", "GPL-2.0", "GPL-3.0"):
+        with open(os.path.join(folder, f"{name}.txt"), encoding="utf-8") as f:
+            files += [(f"{name}/LICENSE", f"Copyright (c) 2020 Some Person\n\n{f.read()}"), (f"{name}/src/x.py", "print(1)")]
+        expected |= {f"{name}/LICENSE": name, f"{name}/src/x.py": name}
+    headers = {
+        "GPL-3.0": "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+        "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\n"
+        "file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+        "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.',
+        "MIT": "SPDX-License-Identifier: MIT",
+    }
+    for name, header in headers.items():
+        for mark in ("# ", " * ", "// "):
+            path = f"headers/{name}{mark.strip()[0]}"
+            files.append((path, "import x\n" + "\n".join(mark + line for line in header.split("\n")) + "\nvalue = 1\n"))
+            expected[path] = name
+    found = licenses.find_licenses(spark.createDataFrame(files, "path string, text string"))
+    assert {r.path: r.license for r in found.collect()} == expected
+
+
 def test_pipeline_stages(spark, small_dir):
     import corpus_pipeline
 
