@@ -163,6 +163,21 @@ def test_repeated_passages_are_cut_from_later_documents(documents, texts):
     assert kept[0] is None and len(kept) == len(bodies)
 
 
+def test_repeated_passages_are_whole_in_other_surroundings(spark):
+    rng = random.Random(11)
+    words = ["".join(rng.choice("abcdefghiklmnoprstu") for _ in range(6)) for _ in range(5000)]
+
+    def some(n):
+        return " ".join(rng.choice(words) for _ in range(n))
+
+    # invented passages of 51 words that begin and end inside sentences
+    passages = [f"{some(17)}. {some(17)}. {some(17)}" for _ in range(60)]
+    bodies = [f"{some(30)} {p} {some(30)}" for p in passages * 2]
+    rows = passage_dedup.repeated_passages(spark.createDataFrame(list(enumerate(bodies)), "doc_id long, text string")).collect()
+    found = {(r.doc_id, bodies[r.doc_id][r.start : r.end], r.n_words, r.kept_doc_id) for r in rows}
+    assert found == {(60 + i, p, 51, i) for i, p in enumerate(passages)}
+
+
 def test_token_pieces_and_packing(documents, texts, nothing):
     from tokenizers import Tokenizer
 
