@@ -1,8 +1,8 @@
 """Near-duplicate documents: a self-join on the Jaccard similarity of their word n-grams.
 
-A MinHash LSH forest finds candidates: every document has one signature per tree, and documents whose
-signatures begin alike lie in one branch.  The matched beginning is shortened until a pair at the
-similarity threshold is found with the wanted probability.  Documents of a branch whose whole
+MinHash banding finds candidates: every document has one signature per tree, and documents whose
+signatures begin alike lie in one branch.  The matched beginning has one length for all documents, the
+longest at which a pair at the similarity threshold is found with the wanted probability.  Documents of a branch whose whole
 signatures agree well enough form families, and within a family all similarities are computed exactly.
 
 Nothing here grows with the square of a group in rows: branches pass on one link per document, and
