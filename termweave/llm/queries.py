@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termweave.llm import (
     decontamination,
     languages,
+    lexical_search,
     line_dedup,
     near_duplicates,
     packing,
@@ -16,6 +17,8 @@ from termweave.llm import (
     passage_dedup,
     perplexity,
     personal_data,
+    source_divergence,
+    url_rules,
 )
 
 TOKENIZER = "word_bpe_49k.json"
@@ -73,3 +76,19 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def join_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
     return near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"))
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return lexical_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Divergence of sources within each language, and the terms that mark each source."""
+    return source_divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict of the corpus rules on every page's url."""
+    rules = spark.createDataFrame(url_rules.CORPUS_RULES, "verdict string, host string, path string")
+    return url_rules.judge_urls(_table(spark, folder, "pages"), rules)
