@@ -18,13 +18,15 @@ score is below the threshold.  Joining kept 3-grams therefore finds every
 pair that can qualify.  The 3-grams shared by most texts, the hot keys of the
 join, are exactly the ones left out.
 
-Each kept 3-gram carries the joint weight of itself and all more common ones.
-What a pair can still score from a shared 3-gram on is at most the product of
-the two, so the join itself drops rows that come too late in the order, and
-pairs whose shared weight plus the rest cannot reach the threshold, or a score
-that another term text is sure to have, are dropped before scoring.  A trait that equals a term text scores 1 with it, so its
-threshold is the lowest score that rounds to 1.  Pairs that are left are scored
-exactly over all their shared 3-grams.
+Only the best match counts, so each trait gets a bound of its own first: the
+score of a term text that shares neighbouring words with it, or 1 if it equals
+one.  Each kept 3-gram carries the joint weight of itself and all more common
+ones.  What a pair can still score from a shared 3-gram on is at most the
+product of the two.  The term texts of a 3-gram are ordered by that weight and
+cut into blocks with their greatest one, so a trait reads only the blocks that
+can reach its bound.  Pairs whose shared weight plus the rest stays below it are
+dropped, and so are pairs that a coarse version of their vectors keeps below it.
+The others are scored exactly over all their shared 3-grams.
 """
 
 from __future__ import annotations
@@ -40,6 +42,12 @@ NGRAM = 3
 SCORE_DECIMALS = 3
 #: Sums of the same weights in another order may differ by less than this.
 ROUNDING = 1e-9
+#: Documents that give a query its first bound, per pair of words.
+PROMISING = 8
+#: Documents in one block of a 3-gram's list.
+BLOCK_POSTINGS = 64
+#: Numbers in the coarse version of a vector.
+PARTS = 64
 
 
 def normalised_text(text: Column) -> Column:
@@ -96,23 +104,83 @@ def kept_grams(vectors: DataFrame, key: str, threshold: float) -> DataFrame:
     return running.where(F.col("rest") >= F.lit(threshold * threshold)).select("gram", key, "w", "rest")
 
 
+def word_runs(text: Column) -> Column:
+    """Pairs of neighbouring words of a normalised text, or its only word."""
+    words = F.split(text, " ")
+    pairs = F.transform(F.sequence(F.lit(1), F.size(words) - 1), lambda i: F.array_join(F.slice(words, i, 2), " "))
+    return F.array_distinct(F.when(F.size(words) > 1, pairs).otherwise(words))
+
+
+def pair_scores(pairs: DataFrame, q_vec: DataFrame, d_vec: DataFrame, q_key: str, d_key: str) -> DataFrame:
+    """(q, d, score): the cosine similarity of each pair, over all their shared 3-grams."""
+    return (
+        pairs.join(q_vec.select(q_key, "gram", F.col("w").alias("wq")), q_key)
+        .join(d_vec.select(d_key, "gram", F.col("w").alias("wd")), [d_key, "gram"])
+        .groupBy(q_key, d_key)
+        .agg(F.sum(F.col("wq") * F.col("wd")).alias("score"))
+    )
+
+
+def promising_pairs(queries: DataFrame, documents: DataFrame, q_key: str, d_key: str) -> DataFrame:
+    """One document for each query that shares neighbouring words with one, so that a good score is known early.
+
+    Of each pair of words only the shortest ``PROMISING`` documents are looked at.
+    """
+    shortest = Window.partitionBy("run").orderBy(F.length("text"), d_key)
+    heads = documents.select(d_key, "text", F.explode(word_runs(F.col("text"))).alias("run"))
+    heads = heads.withColumn("place", F.row_number().over(shortest)).where(F.col("place") <= PROMISING)
+    shared = queries.select(q_key, F.explode(word_runs(F.col("text"))).alias("run")).join(heads, "run")
+    shared = shared.groupBy(q_key, d_key).agg(F.count("*").alias("n"), F.min(-F.length("text")).alias("short"))
+    best = shared.groupBy(q_key).agg(F.max(F.struct("n", "short", d_key)).alias("b"))
+    return best.select(q_key, F.col(f"b.{d_key}").alias(d_key))
+
+
+def posting_blocks(kept: DataFrame, d_key: str) -> DataFrame:
+    """(gram, top, postings): the documents that keep each 3-gram, ordered by ``rest`` and cut into blocks.
+
+    ``top`` is the greatest ``rest`` of a block: a query that cannot reach its bound with it skips the block.
+    """
+    place = F.row_number().over(Window.partitionBy("gram").orderBy(F.desc("rest"), d_key))
+    blocks = kept.withColumn("block", F.floor((place - 1) / BLOCK_POSTINGS)).groupBy("gram", "block")
+    return blocks.agg(
+        F.max("rest").alias("top"), F.collect_list(F.struct(d_key, F.col("w").alias("wd"), F.col("rest").alias("rest_d"))).alias("postings")
+    ).drop("block")
+
+
+def part_norms(vectors: DataFrame, key: str, name: str) -> DataFrame:
+    """(key, name): the weights of each vector as joint weights of ``PARTS`` parts, into which a hash deals the 3-grams."""
+    part = F.pmod(F.xxhash64("gram"), F.lit(PARTS)).cast("int").alias("part")
+    norms = vectors.groupBy(key, part).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+    norms = norms.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("part", "norm"))).alias("norms"))
+    every = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda i: F.coalesce(F.col("norms")[i], F.lit(0.0)))
+    return norms.select(key, every.alias(name))
+
+
 def candidate_pairs(
     queries: DataFrame, documents: DataFrame, q_vec: DataFrame, d_vec: DataFrame, threshold: float, q_key: str, d_key: str
 ) -> DataFrame:
     """(q, d) pairs among which every query's best matches are, if they score ``threshold`` or more after rounding."""
     half = 0.5 * 10 ** (-SCORE_DECIMALS)
     bound = max(threshold - half - ROUNDING, 0.0)
-    known = documents.select("text", F.lit(max(1 - half - ROUNDING, bound)).alias("least")).distinct()
-    least = queries.join(known, "text", "left").select(q_key, F.coalesce("least", F.lit(bound)).alias("least"))
+    known = documents.select("text", F.lit(max(1 - half - ROUNDING, bound)).alias("equal")).distinct()
+    reached = pair_scores(promising_pairs(queries, documents, q_key, d_key), q_vec, d_vec, q_key, d_key)
+    reached = reached.select(q_key, (F.col("score") - 2 * half - ROUNDING).alias("reached"))
+    least = queries.join(known, "text", "left").join(reached, q_key, "left")
+    least = least.select(q_key, F.greatest("equal", "reached", F.lit(bound)).alias("least"))
     probes = kept_grams(q_vec, q_key, bound).join(least, q_key).where("rest >= least * least")
     probes = probes.select("gram", q_key, "least", F.col("w").alias("wq"), F.col("rest").alias("rest_q"))
-    index = kept_grams(d_vec, d_key, bound).select("gram", d_key, F.col("w").alias("wd"), F.col("rest").alias("rest_d"))
-    shared = probes.join(index, "gram").where("rest_q * rest_d >= least * least")
+    blocks = posting_blocks(kept_grams(d_vec, d_key, bound), d_key)
+    within = probes.join(blocks, "gram").where("rest_q * top >= least * least")
+    shared = within.select(q_key, "least", "wq", "rest_q", F.inline("postings")).where("rest_q * rest_d >= least * least")
     after = F.sqrt(F.greatest(F.expr("rest_q - wq * wq"), F.lit(0.0)) * F.greatest(F.expr("rest_d - wd * wd"), F.lit(0.0)))
     # the score lies between the weight of the 3-grams seen so far and that plus what can come after them
     scores = shared.groupBy(q_key, d_key, "least").agg(F.sum(F.expr("wq * wd")).alias("low"), F.min(after).alias("after"))
     scores = scores.withColumn("best", F.max("low").over(Window.partitionBy(q_key)) - 2 * half - ROUNDING)
-    return scores.where("low + after >= greatest(least, best)").select(q_key, d_key)
+    scores = scores.select(q_key, d_key, "after", "low", F.greatest("least", "best").alias("least")).where("low + after >= least")
+    # different 3-grams mostly fall into different parts, so the products of the parts' norms come close to the score
+    scores = scores.join(part_norms(q_vec, q_key, "parts_q"), q_key).join(part_norms(d_vec, d_key, "parts_d"), d_key)
+    at_most = F.aggregate(F.zip_with("parts_q", "parts_d", lambda a, b: a * b), F.lit(ROUNDING), lambda a, b: a + b)
+    return scores.where(at_most >= F.col("least")).select(q_key, d_key)
 
 
 def best_matches(
@@ -130,13 +198,8 @@ def best_matches(
     d_vec = checkpointed(unit_vectors(d_tf, idf, d_key, unseen))
     q_vec = checkpointed(unit_vectors(term_frequencies(queries, q_key, "text"), idf, q_key, unseen))
     pairs = candidate_pairs(queries, documents, q_vec, d_vec, threshold, q_key, d_key)
-    scored = (
-        pairs.join(q_vec.select(q_key, "gram", F.col("w").alias("wq")), q_key)
-        .join(d_vec.select(d_key, "gram", F.col("w").alias("wd")), [d_key, "gram"])
-        .groupBy(q_key, d_key)
-        .agg(F.round(F.sum(F.col("wq") * F.col("wd")), SCORE_DECIMALS).alias("score"))
-        .where(F.col("score") >= F.lit(threshold))
-    )
+    scored = pair_scores(pairs, q_vec, d_vec, q_key, d_key).withColumn("score", F.round("score", SCORE_DECIMALS))
+    scored = scored.where(F.col("score") >= F.lit(threshold))
     ranked = scored.join(documents.select(d_key, "rank"), d_key)
     best = ranked.groupBy(q_key).agg(F.min(F.struct((-F.col("score")).alias("s"), "rank", d_key)).alias("b"))
     return best.select(q_key, F.col(f"b.{d_key}").alias(d_key), (-F.col("b.s")).alias("score"))
