@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,7 +53,8 @@ class WordIds:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = [token.content for token in added]
         self._forget()
 
     def _forget(self) -> None:
@@ -74,7 +76,23 @@ class WordIds:
         return out
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, each followed by the end id, and the offset where each text's begin."""
+        """Ids of all texts, each followed by the end id, and the offset where each text's begin.
+
+        Texts that spell out a special token, such as the tokenizer's own end mark, are encoded whole.
+        """
+        marked = np.zeros(len(texts), dtype=bool)
+        for token in self.special:
+            marked |= pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False)
+        if not marked.any():
+            return self._encode_words(texts)
+        ids, begin = self._encode_words(pc.if_else(pa.array(marked), "", texts))
+        parts = np.split(ids, begin[1:-1])
+        for i in np.flatnonzero(marked).tolist():
+            whole = self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids
+            parts[i] = np.array([*whole, END_OF_DOCUMENT], dtype=ids.dtype)
+        return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, starts = joined_bytes(texts)
         small = _SMALL[data]
         # a capital letter with an accent behind it may have no small form of one character
