@@ -153,7 +153,7 @@ def pattern_sets(windows: Iterable[bytes]) -> list[PatternSet]:
 
 def _search(documents: DataFrame, items: list[tuple[str, str | None]]) -> DataFrame:
     """One pass over the documents: word count, hit word ranges and item ids for every row."""
-    owners: dict[bytes, list[str]] = defaultdict(list)
+    owners: dict[bytes, list[str | None]] = defaultdict(list)
     for item_id, text in items:
         for window in dict.fromkeys(item_windows(text)):
             owners[window].append(item_id)
@@ -179,7 +179,7 @@ def _search(documents: DataFrame, items: list[tuple[str, str | None]]) -> DataFr
                 [[{"first": a, "end": b} for a, b in _merged(r)] for r in ranges],
                 pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())])),
             )
-            items = pa.array([sorted(f) for f in found], pa.list_(pa.string()))
+            items = pa.array([sorted(f - {None}) for f in found], pa.list_(pa.string()))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in batch.schema.names[:-1]), pa.array(n_words), spans, items],
                 [*batch.schema.names[:-1], "n_words", "hit_words", "items"],
@@ -206,11 +206,15 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, pass_byt
     """Per document: doc_id, n_words, n_hit (words inside any occurrence) and the ids of the items found.
 
     Null texts have no words; items without words match nothing; repeated items and repeated
-    documents are treated as separate rows.  The benchmark is read in parts of at most about
+    documents are treated as separate rows.  Items without an id are searched for, but not listed.  The benchmark is read in parts of at most about
     ``pass_bytes`` of text (one item at least), each broadcast and searched for in one pass; with
     several parts the hits of a row are united.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id is not null")
+    return _passages(documents, benchmark, pass_bytes).drop("_digest")
+
+
+def _passages(documents: DataFrame, benchmark: DataFrame, pass_bytes: int = PASS_BYTES) -> DataFrame:
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-total // pass_bytes) or 1
     # repeated rows are told apart by doc_id and text only, so a digest of the text goes with them
@@ -239,7 +243,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, pass_byt
         ),
         lambda s: s["n"],
     )
-    return found.select("doc_id", "n_words", covered.alias("n_hit"), F.array_sort("items").alias("items"))
+    return found.select("doc_id", "_digest", "n_words", covered.alias("n_hit"), F.array_sort("items").alias("items"))
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -255,6 +259,7 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFram
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents that hold no benchmark passage, with all their columns.  Rows without a doc_id are kept."""
-    hit = checkpointed(find_benchmark_passages(documents, benchmark).where("n_hit > 0").select("doc_id").distinct())
-    return documents.join(broadcast_if_small(hit), "doc_id", "left_anti").select(documents.columns)
+    """Documents that hold no benchmark passage, with all their columns; rows are told apart by doc_id and text."""
+    hit = _passages(documents, benchmark).where("n_hit > 0").select(F.col("doc_id").alias("_hit_id"), "_digest").distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_hit_id")) & (F.xxhash64("text") == F.col("_digest"))
+    return documents.join(broadcast_if_small(checkpointed(hit)), same, "left_anti")
