@@ -74,7 +74,7 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(words_before)
     runs = np.zeros(len(words), dtype=np.uint64)
     for k in range(SHINGLE_WORDS):
-        runs[: len(words) - k] += words[k:] * np.uint64(pow(0xD6E8FEB86659FD93, k + 1, 1 << 64))
+        runs[: max(len(words) - k, 0)] += words[k:] * np.uint64(pow(0xD6E8FEB86659FD93, k + 1, 1 << 64))
     # runs that reach into the next text are left out, but a short text keeps one of its own words only
     number = np.arange(len(words)) - np.repeat(words_before[:-1], counts)
     keep = number <= np.repeat(counts, counts) - SHINGLE_WORDS
@@ -296,8 +296,15 @@ def _shingle_sets(documents: DataFrame) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Documents without the near-duplicates of others: of each class the smallest doc_id stays.
 
-    Rows without a doc_id stay.
+    Of rows with the same doc_id and text one stays, and so of rows without a doc_id and with the same text.
     """
     classes = near_duplicate_classes(documents, similarity)
     gone = checkpointed(classes.where("class_id != doc_id").select("doc_id").distinct())
-    return documents.join(broadcast_if_small(gone), "doc_id", "left_anti").select(documents.columns)
+    kept = documents.join(broadcast_if_small(gone), "doc_id", "left_anti").select(documents.columns)
+    repeated = documents.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_repeated"))
+    repeated = checkpointed(repeated)
+    if repeated.isEmpty():
+        return kept
+    repeated, same = broadcast_if_small(repeated), F.col("doc_id").eqNullSafe(F.col("_repeated"))
+    once = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, same, "left_anti").unionByName(once)
