@@ -1,8 +1,8 @@
 """Passages that documents repeat, found by hashing lines cut into phrases.
 
 Every unit (a phrase, or a line without cuts) is normalised and hashed, and equal hashes are grouped
-over all documents.  Lines are cut at the ends of sentences and after words that their own hash picks,
-so a copied passage is cut alike wherever it stands.  The occurrence in the smallest doc_id, and there
+over all documents.  Lines are cut after the word with the smallest hash in every stretch of some words,
+so a copied passage is cut alike wherever it stands, and holds a whole unit if it is twice as long.  The occurrence in the smallest doc_id, and there
 the first, stays.  Other occurrences that follow each other are extended word by word to both sides, as
 far as the text around them equals that around the occurrence that stays, and removed if the passage has
 some length; removals are given as offsets into the original text.
@@ -25,8 +25,8 @@ from termweave.operators.materialize import broadcast_if_small, checkpointed
 MIN_PASSAGE_WORDS = 25
 #: Units of fewer words count as repeated only together with words before them, this many in all.
 MIN_UNIT_WORDS = 4
-#: One word in so many ends a unit.
-PHRASE_WORDS = 8
+#: Every stretch of so many words in a line has a word that ends a unit: the one with the smallest hash.
+PHRASE_WORDS = 12
 #: Words on each side of a unit of which one byte each is kept, to see early how far a match can go on.
 SEEN_WORDS = 2
 #: Characters beside a match that are compared first; where all are equal, more follow.
@@ -42,7 +42,15 @@ def _word_table() -> np.ndarray:
 
 
 _WORD_BYTES = _word_table()
-_SENTENCE_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
+
+
+def _phrase_ends(words: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """The last word of each line, and the word of smallest hash in each stretch within one line."""
+    closes = np.append(line[1:] != line[:-1], True)
+    if len(words) >= PHRASE_WORDS:
+        smallest = np.lib.stride_tricks.sliding_window_view(words, PHRASE_WORDS).argmin(axis=1) + np.arange(len(words) - PHRASE_WORDS + 1)
+        closes[smallest[line[: len(smallest)] == line[PHRASE_WORDS - 1 :]]] = True
+    return closes
 
 
 def text_units(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -59,8 +67,7 @@ def text_units(texts: pa.Array) -> tuple[np.ndarray, ...]:
         return tuple(np.zeros(0, np.int64) for _ in range(7))
     words = run_hashes(values, first)
     line = np.searchsorted(np.flatnonzero(data == 10), first)  # every text ends with a line end
-    closes = _SENTENCE_ENDS[data[last]] | (words % np.uint64(PHRASE_WORDS) == 0) | np.append(line[1:] != line[:-1], True)
-    ends = np.flatnonzero(closes)
+    ends = np.flatnonzero(_phrase_ends(words, line))
     begins = np.append(0, ends[:-1] + 1)
     n_words = ends - begins + 1
     text = np.searchsorted(starts, first[ends], side="right") - 1

@@ -66,7 +66,7 @@ def sha(text):
 
 def test_benchmark_passages(spark, documents, texts):
     words = {i: WORD.findall((t or "").translate(SMALL)) for i, t in enumerate(texts[0])}
-    items = [("a", " ".join(words[30][:14]) if len(words[30]) > 14 else "one"), ("b", "Ça, VA"), ("c", None), ("d", "?!"), ("e", " ".join(words[5][4:40])), ("e2", "one")]
+    items = [("a", " ".join(words[30][:14]) if len(words[30]) > 14 else "one"), ("b", "Ça, VA"), ("c", None), ("d", "?!"), ("e", " ".join(words[5][4:40])), ("e2", "one"), (None, " ".join(words[45][:12]))]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
     windows = defaultdict(set)
     for name, text in items:
@@ -80,7 +80,7 @@ def test_benchmark_passages(spark, documents, texts):
             for at in range(len(w) - n + 1):
                 if (names := windows.get(tuple(w[at : at + n]))) is not None:
                     hit.update(range(at, at + n))
-                    found |= names
+                    found |= names - {None}
         expected[i] = (len(w), len(hit), len(found), sha(",".join(sorted(found))), bool(hit))
     got = {r.doc_id: tuple(r)[1:6] for r in decontamination.contamination_report(documents, benchmark).collect()}
     assert got == expected and sum(e[-1] for e in expected.values()) > 5
@@ -178,12 +178,34 @@ def test_repeated_passages_are_whole_in_other_surroundings(spark):
     assert found == {(60 + i, p, 51, i) for i, p in enumerate(passages)}
 
 
+def test_units_inside_every_copied_stretch():
+    rng = random.Random(2)
+    words = ["".join(rng.choice("abcdefghik") for _ in range(5)) for _ in range(3000)]
+    for _ in range(300):  # invented stretches of 25 words between other words of the same line
+        copied = " ".join(rng.choice(words) for _ in range(25))
+        units = []
+        for around in range(2):
+            text = " ".join(rng.choice(words) for _ in range(30)) + f" {copied} " + " ".join(rng.choice(words) for _ in range(30))
+            units.append(set(passage_dedup.text_units(pa.array([text]))[1].tolist()))
+        assert units[0] & units[1]
+
+
+def test_stages_keep_one_of_repeated_rows_and_drop_hit_rows_without_an_id(spark):
+    text = " ".join(f"word{i}" for i in range(40))  # made-up rows: repeated ones, and some without an id
+    rows = [(1, text), (1, text), (1, "another text"), (None, text), (None, text), (None, "short"), (2, text), (3, "short")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((r.doc_id or 0, r.text) for r in near_duplicates.drop_near_duplicates(documents).collect())
+    assert kept == [(0, "short"), (0, text), (1, "another text"), (1, text), (3, "short")]
+    benchmark = spark.createDataFrame([(None, text)], "item_id long, text string")
+    clean = sorted((r.doc_id or 0, r.text) for r in decontamination.drop_contaminated(documents, benchmark).collect())
+    assert clean == [(0, "short"), (1, "another text"), (3, "short")]
+
+
 def test_token_pieces_and_packing(documents, texts, nothing):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     rows = packing.pack_documents(documents, path, 512).collect()
     expected = {}
     for i, t in enumerate(texts[0]):
@@ -208,6 +230,7 @@ def test_words_are_encoded_as_in_their_texts():
         model = f.read()
     rng = random.Random(3)
     strange = ["".join(rng.choice("aAeE's.,) é̸́Σσİ1\n\t»-漢t\x00") for _ in range(rng.randint(0, 40))) for _ in range(3000)]
+    strange += ["a <|endoftext|> b", "<|startoftext|>", "<|endoftext|", "x<|EndOfText|>", "Word<|endoftext|><|endoftext|>s"]
     ids, begin = packing.WordIds(model).encode(pa.array(strange))
     tokenizer = Tokenizer.from_str(model)
     expected = [[*e.ids, 1] for e in tokenizer.encode_batch(strange, add_special_tokens=False)]
