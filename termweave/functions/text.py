@@ -40,4 +40,9 @@ def publication_id(pmid: Column) -> Column:
         .otherwise(F.concat(F.rpad(digits, point, "0"), F.lit("."), F.when(after == "", "0").otherwise(after)))
     )
     decimal = F.concat(sign, plain)
-    return F.when(pmid.isNull() | F.isnan(pmid), F.lit("nan")).otherwise(F.replace(decimal, F.lit(".0"), F.lit("")))
+    usual = (pmid >= 1) & (pmid < 1e15) & (pmid == F.floor(pmid))  # whole numbers need no text work
+    return (
+        F.when(pmid.isNull() | F.isnan(pmid), F.lit("nan"))
+        .when(usual, pmid.cast("long").cast("string"))
+        .otherwise(F.replace(decimal, F.lit(".0"), F.lit("")))
+    )

@@ -8,6 +8,7 @@ rejected as it is; nothing disappears.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -28,8 +29,16 @@ def _no_constant(name: str) -> None:
 def _fits(value: object, kind: type) -> bool:
     if kind is str:
         return isinstance(value, str)
-    number = isinstance(value, (int, float)) and not isinstance(value, bool)
-    return number and (kind is float or value == int(value) and abs(value) < 2**63)
+    if not isinstance(value, (int, float)) or isinstance(value, bool):
+        return False
+    return abs(value) < 2**1023 if kind is float else abs(value) < 2**63 and value == int(value)
+
+
+def _finite(text: str) -> float:
+    value = float(text)
+    if math.isinf(value):
+        raise ValueError(f"{text} is out of range")
+    return value
 
 
 def _text(value: object) -> str:
@@ -45,12 +54,18 @@ def parse_line(line: str | None) -> list[dict] | None:
     """The records of one line, or None if it is not an object of objects.
 
     A known field whose value has another type than its column, like fields without a column, goes to
-    ``extra_json``.
+    ``extra_json``.  A line is also given up if a value is too large or too deep to keep, or is not valid text.
     """
     try:
-        records = json.loads(line or "", object_pairs_hook=_Pairs, parse_constant=_no_constant)
+        rows = _records(line or "")
+        "".join(text for row in rows or [] for text in row.values() if isinstance(text, str)).encode()
+        return rows
     except (ValueError, RecursionError):
         return None
+
+
+def _records(line: str) -> list[dict] | None:
+    records = json.loads(line, object_pairs_hook=_Pairs, parse_constant=_no_constant, parse_float=_finite)
     if not isinstance(records, _Pairs) or not all(isinstance(fields, _Pairs) for _, fields in records):
         return None
     out = []

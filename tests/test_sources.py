@@ -21,6 +21,16 @@ def test_dump_lines_are_read_in_full_or_rejected(spark):
     assert wrong == [{"id": "a", "year": 2001.0, "extra_json": '{"sample_size": "NA"}'}]
 
 
+def test_dump_lines_that_cannot_be_kept_are_rejected(spark):
+    # made-up lines: half a character, a number beyond any column, lists too deep to write out
+    bad = ['{"a": {"trait": "x \\ud83d"}}', '{"\\ud83d": {}}', '{"a": {"sample_size": 1e999}}', '{"a": {"x": ' + "[" * 3000 + "]" * 3000 + "}}"]
+    long_id = '{"a": {"pmid": ' + "7" * 400 + "}}"
+    lines = spark.createDataFrame(list(enumerate([*bad, long_id])), "line_id long, line string")
+    rows = dump.parse_dump(lines).collect()
+    assert [r.line for r in rows if r.id is None] == bad
+    assert [(r.pmid, r.extra_json) for r in rows if r.id] == [(None, '{"pmid": ' + "7" * 400 + "}")]
+
+
 def test_tsv_gives_back_spaces_line_ends_and_quotes(spark):
     values = ["  outer  ", "two\nlines", 'a "quoted" word\tand tab', None, "back\\slash"]
     path = f"{tempfile.mkdtemp(prefix='tw-tsv-')}/out"
