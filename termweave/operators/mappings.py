@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from termweave.operators.materialize import checkpointed
 
 SCORE_BIN_WIDTH = 0.05
+#: A sketch has 2**SKETCH_BITS registers; its standard error is about 1.6 %.
+SKETCH_BITS = 12
 PIECE_COLUMNS = ("SourceTermID", "SourceTerm", "MappedTermIRI", "piece_index", "MappingScore")
 
 
@@ -218,27 +220,23 @@ def term_counts(
     )
 
 
-def expanded_pairs(instance_rows: DataFrame, ancestors: DataFrame) -> DataFrame:
-    """(IRI, record_id) of instances typed by a term or a subclass, not deduplicated."""
-    typed = instance_rows.select(F.col("term_iri").alias("desc_iri"), "record_id")
-    return typed.join(ancestors, "desc_iri").select("IRI", "record_id")
+def approx_term_reach(terms: DataFrame, direct: DataFrame, typed: DataFrame, ancestors: DataFrame) -> DataFrame:
+    """(IRI, estimate): approximate distinct records at or below each term.
 
+    ``direct`` holds (IRI, record_id) of mapping rows, ``typed`` (term_iri, record_id) of instances, repeats
+    allowed.  Records are read once, into one sketch per term; what a term reaches is the union of
+    the sketches below it, so records never meet ancestors.
+    """
 
-def approx_term_reach(terms: DataFrame, direct: DataFrame, reached: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(IRI, estimate): approximate distinct records at or below each term (HyperLogLog++).
+    def sketches(rows: DataFrame, iri: str, name: str) -> DataFrame:
+        known = rows.where("record_id is not null").groupBy(F.col(iri).alias(name))
+        return known.agg(F.hll_sketch_agg("record_id", SKETCH_BITS).alias("sketch"))
 
-    ``direct`` and ``reached`` are (IRI, record_id) rows with repeats allowed.
-    The sketches are merged map-side, so no (term, record) pair is shuffled
-    and no exact distinct is computed.
-    """
-    both = direct.select("IRI", "record_id").unionByName(reached.select("IRI", "record_id"))
-    est = both.groupBy("IRI").agg(F.approx_count_distinct("record_id", rsd).alias("estimate"))
-    return (
-        terms.select("IRI")
-        .distinct()
-        .join(est, "IRI", "left")
-        .select("IRI", F.coalesce("estimate", F.lit(0)).cast("long").alias("estimate"))
-    )
+    below = sketches(typed, "term_iri", "desc_iri").join(ancestors, "desc_iri").select("IRI", "sketch")
+    united = sketches(direct, "IRI", "IRI").unionByName(below).groupBy("IRI").agg(F.hll_union_agg("sketch").alias("sketch"))
+    estimates = united.select("IRI", F.hll_sketch_estimate("sketch").alias("estimate"))
+    found = terms.select("IRI").distinct().join(estimates, "IRI", "left")
+    return found.select("IRI", F.coalesce("estimate", F.lit(0)).cast("long").alias("estimate"))
 
 
 def score_histogram(mappings: DataFrame) -> DataFrame:

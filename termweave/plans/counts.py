@@ -97,15 +97,14 @@ def mapping_counts_per_ontology(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_records_per_term(spark: SparkSession, folder: str, ontology: str = PRIMARY_ONTOLOGY) -> DataFrame:
-    """Estimated distinct records at or below each countable term (HyperLogLog++ sketches)."""
+    """Estimated distinct records at or below each countable term, from one sketch of record ids per term."""
     inp = Inputs(spark, folder)
     rows = inp.mappings_of(ontology)
     direct = rows.where(F.col("MappedTermIRI").isNotNull()).select(
         F.col("MappedTermIRI").alias("IRI"), F.col("SourceTermID").alias("record_id")
     )
     inst = M.typed_instances(M.split_known(rows, inp.class_iris, keep=["SourceTermID", "MappingScore"]))
-    reached = M.expanded_pairs(inst, inp.closure_iris)
-    return M.approx_term_reach(inp.countable, direct, reached)
+    return M.approx_term_reach(inp.countable, direct, inst, inp.closure_iris)
 
 
 def unresolvable_mappings(spark: SparkSession, folder: str) -> DataFrame:

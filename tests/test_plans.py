@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from termweave.operators import hierarchy
+from termweave.operators import hierarchy, mappings
 from termweave.plans import records, search
 
 
@@ -36,3 +36,14 @@ def test_closure_result_has_no_lineage_back_through_the_rounds(spark):
     analyzed = closure._jdf.queryExecution().analyzed().toString()
     assert "Join" not in analyzed
     assert closure.count() == 12 * 13 // 2 + 13
+
+
+def test_estimates_read_records_once_per_term_before_they_meet_ancestors(spark):
+    rows = spark.createDataFrame([("t", "r")], "term_iri string, record_id string")
+    pairs = spark.createDataFrame([("t", "t")], "desc_iri string, IRI string")
+    terms = pairs.select("IRI")
+    direct = rows.withColumnRenamed("term_iri", "IRI")
+    plan = mappings.approx_term_reach(terms, direct, rows, pairs)._jdf.queryExecution().optimizedPlan().toString()
+    for part in plan.split("Join ")[1:]:
+        before_records = part.split("record_id")[0]
+        assert "hll_sketch_agg" in part.split("record_id")[0] or "record_id" not in part, before_records
