@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from termweave.plans import build, counts, databases, ontology, records, search, text_mapping
+from termweave.plans import build, counts, databases, indexed_search, ontology, records, search, text_mapping
 from termweave.plans import duckdb_sql as Q
 
 # name: (job, sql, sorted_by) -- sorted_by names a column the job's rows must be ordered by
@@ -57,6 +57,7 @@ CASES = {
     "search_with_all_subclasses": (search.search_with_all_subclasses, Q.SEARCH_ALL_SQL, "RecordID"),
     "search_mode_counts": (search.search_mode_counts, Q.SEARCH_MODE_COUNTS_SQL, None),
     "run_example_queries": (search.run_example_queries, Q.EXAMPLE_QUERIES_SQL, None),
+    "search_indexed_database": (indexed_search.search_indexed_database, Q.EXAMPLE_QUERIES_SQL, None),
     "search_records_batch": (search.search_records_batch, Q.SEARCH_REQUESTS_SQL, None),
     "term_lookup_by_text": (search.term_lookup_by_text, Q.TERM_LOOKUP_SQL, None),
     "search_records_by_label": (search.search_records_by_label, Q.SEARCH_BY_LABEL_SQL, "RecordID"),
