@@ -76,16 +76,17 @@ def test_best_matches_equal_brute_force_on_many_alike_texts(spark, threshold):
 
 
 def test_pairs_to_score_do_not_grow_with_alike_texts(spark):
-    # made-up texts of three words each; every query is one of them with words after it
+    # made-up texts of three words each; every query is one of them
     parts = [[f"{a}{b}{c}{end}" for a in "bdfg" for b in "aeiou" for c in "lmn"][:12] for end in ("ura", "osis", "ite")]
     texts = [" ".join(t) for t in itertools.product(*parts)]
     per_query = []
     for n in (200, 1600):
-        docs = spark.createDataFrame([(t, t) for t in random.Random(5).sample(texts, n)], "d string, text string").cache()
-        queries = docs.limit(60).selectExpr("concat(text, ' in') as q").selectExpr("q", "q as text")
+        some = random.Random(5).sample(texts, n)
+        docs = spark.createDataFrame([(t, t) for t in some], "d string, text string")
+        queries = spark.createDataFrame([(t, t) for t in some[:60]], "q string, text string")
         tf = SIM.term_frequencies(docs, "d", "text")
         idf, unseen = SIM.idf_table(tf, "d")
         vectors = SIM.unit_vectors(tf, idf, "d", unseen)
         q_vectors = SIM.unit_vectors(SIM.term_frequencies(queries, "q", "text"), idf, "q", unseen)
         per_query.append(SIM.candidate_pairs(queries, docs, q_vectors, vectors, 0.6, "q", "d").count() / 60)
-    assert 1 <= per_query[0] <= per_query[1] < 4
+    assert all(1 <= pairs < 2 for pairs in per_query)
