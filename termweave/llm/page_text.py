@@ -2,7 +2,8 @@
 
 Parser events cut a page into blocks of text.  Blocks rich in text and poor in tags and links lie
 close together in an article; smoothing their ratios along the page and parting them at a threshold
-finds these stretches.  Parts that the markup itself names as menus, adverts and the like are left out.
+finds them, and the element that holds them is the content region.  Names in the markup (``sidebar``,
+``comments``) only hint at side parts: a part with most of the page's text is never left out for its name.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,73 +26,113 @@ LEFT_OUT = frozenset(
 )
 #: Words in class, id or role that name parts beside the main text.
 SIDE_PARTS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|disqus|footer|header|menu|modal|"
-    r"nav\w*|newsletter|notice|pagination|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|"
-    r"toolbar|widget)(?:$|[\s_-])",
+    r"(?:^|[_-])(?:ads?|advert\w*|banner|breadcrumbs?|consent|cookies?|footer|header|menu|modal|nav\w*|newsletter|notice|"
+    r"pagination|popup|promo\w*|related(?=$|[_-](?:posts?|articles?|stories|links|content|items|news))|share|sharing|sidebar|"
+    r"social|sponsor\w*|subscribe|toolbar|widget)(?:$|[_-])",
     re.IGNORECASE,
 )
+#: Words that name what readers wrote, which may be longer than the article.
+COMMENTS = re.compile(r"(?:^|[_-])(?:comments?|disqus|respond|replies)(?:$|[_-])", re.IGNORECASE)
+#: Names that speak of a part without being it (no-sidebar), and the head of an article (post-header).
+LAYOUT = re.compile(r"(?:^|[_-])(?:no|has|with|without)[_-]|^(?:article|content|entry|page|post|story)[_-]header$", re.IGNORECASE)
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
-    "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header "
-    "hgroup hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
+    "h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: An open element ends when one of these begins: a paragraph at any block, others at their like.
-CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "option": {"option"}}
+#: Elements that may hold a whole article.
+REGIONS = frozenset("article body center div html main section table tbody td tr".split())
+#: An open element of these ends when one of the named begins; an open paragraph ends at any block.
+CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "p": BLOCKS}
+#: Elements of running text.
+PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+#: The part of the rich text that an element must hold for the content region to lie inside it.
+REGION_SHARE = 0.9
+#: A block with this part of its text inside links is a menu.
+LINKED_SHARE = 0.9
 
 KERNEL = np.exp(-0.5 * (np.arange(-2, 3) / 1.0) ** 2)
 KERNEL /= KERNEL.sum()
 
 
+class Element(NamedTuple):
+    """A block element: its tag, the number of the one around it, and what its names hint at."""
+
+    tag: str
+    parent: int
+    side: bool
+    comments: bool
+
+
+class Block(NamedTuple):
+    """A piece of text between block tags, with its number of tags and the characters inside links."""
+
+    text: str
+    tags: int
+    linked: int
+    element: int
+
+
 class BlockReader(HTMLParser):
-    """Collects text blocks with the number of their tags and the part of them inside links."""
+    """Collects text blocks and the tree of block elements around them; an element's number is greater than its parent's."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []  # element, whether it is left out
+        self.elements = [Element("html", -1, False, False)]
+        self.blocks: list[Block] = []
+        self.open: list[tuple[str, int]] = []  # tag, number of the block element that it is or stands in
         self.hidden = 0
         self.links = 0
-        self.depth = 0  # of open article and main elements
-        self.articles = 0
         self.text: list[str] = []
         self.tags = 0
-        self.link_chars = 0
-        self.blocks: list[tuple[str, int, int, int]] = []
+        self.linked = 0
+
+    def _inside(self) -> int:
+        return self.open[-1][1] if self.open else 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((text, self.tags, self.link_chars, self.articles if self.depth else 0))
-        self.text, self.tags, self.link_chars = [], 0, 0
+            self.blocks.append(Block(text, self.tags, self.linked, self._inside()))
+        self.text, self.tags, self.linked = [], 0, 0
 
     def _close(self, count: int) -> None:
         for _ in range(count):
-            tag, hidden = self.open.pop()
-            self.hidden -= hidden
+            tag, _ = self.open.pop()
+            self.hidden -= tag in LEFT_OUT
             self.links -= tag == "a"
-            self.depth -= tag in ("article", "main")
+
+    def _close_before(self, tag: str) -> None:
+        """Close what the beginning of a block ends without an end tag of its own."""
+        while True:
+            for depth, (name, _) in enumerate(reversed(self.open), 1):
+                if name in BLOCKS:
+                    break
+            else:
+                return
+            if tag not in CLOSED_BY.get(name, ()):
+                return
+            self._close(depth)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.open and self.open[-1][0] in CLOSED_BY and tag in CLOSED_BY[self.open[-1][0]]:
-            self._close(1)
         if tag in BLOCKS:
             self._end_block()
+            self._close_before(tag)
         elif tag == "br":
             self.text.append(" ")
         self.tags += 1
         if tag in VOID:
             return
-        named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        # the page and its article may carry such words for their layout
-        side = tag in LEFT_OUT or tag not in ("html", "body", "article", "main") and bool(named and SIDE_PARTS.search(named))
-        # the header of an article holds its title, the header of a page does not
-        side = side or tag == "header" and not self.depth
-        self.open.append((tag, side))
-        self.hidden += side
+        number = self._inside()
+        if tag in BLOCKS:
+            names = [n for k, v in attrs if k in ("class", "id", "role") and v for n in v.split() if not LAYOUT.search(n)]
+            side = any(SIDE_PARTS.search(n) for n in names)
+            self.elements.append(Element(tag, number, side, any(COMMENTS.search(n) for n in names)))
+            number = len(self.elements) - 1
+        self.open.append((tag, number))
+        self.hidden += tag in LEFT_OUT
         self.links += tag == "a"
-        if tag in ("article", "main"):
-            self.articles += not self.depth
-            self.depth += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # only void elements end here
@@ -103,41 +145,110 @@ class BlockReader(HTMLParser):
             if name == tag:
                 self._close(depth)
                 return
+            if name in BLOCKS and tag not in BLOCKS:
+                return  # an inline element does not end the block inside it
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self.text.append(data)
             if self.links:
-                self.link_chars += len(data.strip())
+                self.linked += len("".join(data.split()))
 
-    def finish(self) -> list[tuple[str, int, int, int]]:
+    def finish(self) -> None:
         self.close()
         self._end_block()
-        return self.blocks
+
+
+def _sums(elements: list[Element], blocks: Iterable[Block]) -> list[int]:
+    """Characters of the blocks in each element, those of the elements inside it included."""
+    total = [0] * len(elements)
+    for block in blocks:
+        total[block.element] += len(block.text)
+    for number in range(len(elements) - 1, 0, -1):
+        total[elements[number].parent] += total[number]
+    return total
+
+
+def _within(elements: list[Element], chosen: set[int]) -> list[bool]:
+    """Whether each element is one of the chosen or stands in one."""
+    inside: list[bool] = []
+    for number, element in enumerate(elements):
+        inside.append(number in chosen or element.parent >= 0 and inside[element.parent])
+    return inside
+
+
+def _side_parts(elements: list[Element], blocks: list[Block]) -> list[bool]:
+    """Which elements are beside the main text: by their names, unless those can only describe the page's layout.
+
+    A side part holds at most half of the text; readers' comments may hold more, but not the title.
+    """
+    total = _sums(elements, blocks)
+    titled = [e.tag in ("h1", "main") for e in elements]
+    for number in range(len(elements) - 1, 0, -1):
+        titled[elements[number].parent] |= titled[number]
+    named = set()
+    for number, element in enumerate(elements):
+        if element.tag in ("html", "body", "main"):
+            continue
+        comments = element.comments and not titled[number] and total[number] < REGION_SHARE * total[0]
+        if comments or element.side and element.tag != "article" and 2 * total[number] <= total[0]:
+            named.add(number)
+    return _within(elements, named)
+
+
+def _region(elements: list[Element], rich: list[Block]) -> int:
+    """The innermost element that holds nearly all rich text, or the article around it."""
+    total = _sums(elements, rich)
+    region = 0
+    for number, element in enumerate(elements):
+        if element.parent == region and element.tag in REGIONS and total[number] >= REGION_SHARE * total[0]:
+            region = number
+    around = region
+    while around > 0 and elements[around].tag not in ("article", "main"):
+        around = elements[around].parent
+    return around if around > 0 else region
 
 
 def main_text(html: str | None) -> str:
     """The blocks of the page's main text, joined by an empty line; empty if there are none.
 
-    The rich stretch reaches from the first to the last block above the threshold, and every block in
-    it counts, however short, unless it consists of links.  Where rich blocks stand in an article that
-    the page marks, the stretch is this article, so that its short first and last blocks stay.
+    Blocks whose smoothed ratio of text to tags lies above the threshold are rich.  The content region is
+    the innermost element that holds nearly all of their text, and every block in it counts, however short,
+    unless it is a menu or a side part.  Where only the whole page holds them, the region reaches from the
+    first to the last rich block and on over the paragraphs and headings next to them.
     """
     if not html:
         return ""
     reader = BlockReader()
     reader.feed(html)
-    blocks = reader.finish()
+    reader.finish()
+    elements = reader.elements
+    side = _side_parts(elements, reader.blocks)
+    blocks = [b for b in reader.blocks if not side[b.element]]
     if not blocks:
         return ""
-    ratios = np.array([max(0, len(text) - 2 * linked) / (1 + tags) for text, tags, linked, _ in blocks])
+    ratios = np.array([max(0, len(b.text) - 2 * b.linked) / (1 + b.tags) for b in blocks])
     smooth = np.convolve(np.pad(ratios, len(KERNEL) // 2, mode="edge"), KERNEL, mode="valid")
     rich = np.flatnonzero(smooth >= _threshold(smooth))
-    articles = {blocks[i][3] for i in rich} - {0}
-    if articles:
-        return "\n\n".join(text for text, *_, article in blocks if article in articles)
-    kept = [b for b in blocks[rich[0] : rich[-1] + 1] if b[2] < 0.9 * len(b[0].replace(" ", ""))]
-    return "\n\n".join(text for text, *_ in kept)
+    region = _region(elements, [blocks[i] for i in rich])
+    headers = _within(elements, {n for n, e in enumerate(elements) if e.tag == "header"})
+    marked = elements[region].tag in ("article", "main")
+
+    def is_menu(block: Block) -> bool:
+        return not marked and block.linked >= LINKED_SHARE * len(block.text.replace(" ", ""))
+
+    if elements[region].tag not in ("html", "body"):
+        inside = _within(elements, {region})
+        # the title may stand above the element that holds the paragraphs
+        above = [i for i in range(rich[0]) if elements[blocks[i].element].tag == "h1" and not inside[blocks[i].element]]
+        title = {i for i in above[-1:] if not headers[blocks[i].element]}
+        return "\n\n".join(b.text for i, b in enumerate(blocks) if i in title or inside[b.element] and not is_menu(b))
+    first, last = int(rich[0]), int(rich[-1])
+    while first > 0 and elements[blocks[first - 1].element].tag in PROSE:
+        first -= 1
+    while last + 1 < len(blocks) and elements[blocks[last + 1].element].tag in PROSE:
+        last += 1
+    return "\n\n".join(b.text for b in blocks[first : last + 1] if not is_menu(b) and not headers[b.element])
 
 
 def _threshold(values: np.ndarray) -> float:
