@@ -5,9 +5,13 @@ All work is done by DataFrame functions inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termweave.llm.text_batches import free_name
+
 # Each pattern starts only where a longer run of the same characters cannot begin earlier,
 # and never gives characters back, so a scan stays linear on long runs of one kind.
 EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -37,7 +41,12 @@ CONTEXT_CHARS = 40
 MIN_SCORE = 0.6
 KINDS = tuple(BASE_SCORES)
 
+#: Spans that are collected in one array before groups are joined, and characters in a stretch of text.
+GROUP = 128
+STRETCH = 1024
+
 SPAN = "struct<start:int,end:int,value:string>"
+SCORED = "struct<kind:string,start:int,end:int,score:double>"
 
 
 def _digits(value: Column) -> Column:
@@ -78,10 +87,17 @@ def _confirmed(kind: str, value: Column) -> Column:
     }[kind]
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often, and in whatever lambda, it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _located(text: Column, found: Column, pattern: str) -> Column:
-    """Matches with their offsets in code points: the pieces between the matches give the distances."""
+    """Matches with their offsets in code points: the pieces between the matches give the distances.
+
+    Adding to an array copies it, so spans are collected in groups of bounded size.
+    """
     between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
-    pairs = F.arrays_zip(found.alias("value"), between.alias("gap"))
 
     def add(state: Column, pair: Column) -> Column:
         start = (state["at"] + F.length(pair["gap"])).cast("int")
@@ -89,11 +105,31 @@ def _located(text: Column, found: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    located = F.aggregate(pairs, empty, add, lambda state: state["spans"])
+    def add_group(state: Column, group: Column) -> Column:
+        begin = F.struct(state["at"].alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+        return _with(
+            F.aggregate(group, begin, add),
+            lambda done: F.struct(done["at"].alias("at"), F.concat(state["groups"], F.array(done["spans"])).alias("groups")),
+        )
+
+    def groups(pairs: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(pairs), F.lit(GROUP))
+        return F.transform(firsts, lambda first: F.slice(pairs, first, F.lit(GROUP)))
+
+    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("groups"))
+    pairs = F.arrays_zip(found.alias("value"), between.alias("gap"))
+    located = F.flatten(F.aggregate(_with(pairs, groups), empty, add_group, lambda state: state["groups"]))
     return F.when(F.size(found) > 0, located).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
+def _nearby(stretches: Column, span: Column) -> Column:
+    """The span with the characters around it, from the text cut into stretches: a search from the start would read it all."""
+    first, last = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)), span["end"] + CONTEXT_CHARS
+    skipped = F.floor(first / STRETCH).cast("int")
+    around = F.array_join(F.slice(stretches, skipped + 1, F.floor(last / STRETCH).cast("int") - skipped + 1), "")
+    return F.substring(around, first - skipped * STRETCH + 1, last - first)
+
+
 def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add ``personal_data``, an array of (kind, start, end, score), to every row.
 
@@ -108,42 +144,45 @@ def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
         "email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE,
         "iban": IBAN, "ssn": SOCIAL_SECURITY, "local_phone": LOCAL_PHONE,
     }
+    whole, base, more = (free_name(name, documents.columns) for name in ("whole_text", "base_spans", "more_spans"))
+    found = {kind: free_name(f"found_{kind}", documents.columns) for kind in patterns}
+    located = {kind: free_name(f"located_{kind}", documents.columns) for kind in patterns}
     # a plain substring test is much cheaper than a scan by pattern
-    needed = {"email": F.instr("_text", "@") > 0, "phone": F.instr("_text", "+") > 0}
+    needed = {"email": F.instr(whole, "@") > 0, "phone": F.instr(whole, "+") > 0}
     none = F.array().cast("array<string>")
-    rows = documents.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
+    rows = documents.withColumn(whole, F.coalesce(F.col(text), F.lit("")))
     rows = rows.withColumns({
-        f"_found_{kind}": F.when(
-            needed.get(kind, F.lit(True)), F.regexp_extract_all("_text", F.lit(pattern), F.lit(0))
+        found[kind]: F.when(
+            needed.get(kind, F.lit(True)), F.regexp_extract_all(whole, F.lit(pattern), F.lit(0))
         ).otherwise(none)
         for kind, pattern in patterns.items()
     })
     rows = rows.withColumns({
-        f"_spans_{kind}": _located(F.col("_text"), F.col(f"_found_{kind}"), pattern) for kind, pattern in patterns.items()
+        located[kind]: _located(F.col(whole), F.col(found[kind]), pattern) for kind, pattern in patterns.items()
     })
 
     def scored(kind: str) -> Column:
-        def score(span: Column) -> Column:
-            first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-            nearby = F.substring(F.col("_text"), first + 1, span["end"] - first + CONTEXT_CHARS)
-            bonus = F.when(nearby.rlike(rf"(?i)\b(?:{CONTEXT_WORDS[kind]})\b"), F.lit(CONTEXT_BONUS)).otherwise(F.lit(0.0))
+        def score(span: Column, stretches: Column) -> Column:
+            bonus = F.when(_nearby(stretches, span).rlike(rf"(?i)\b(?:{CONTEXT_WORDS[kind]})\b"), F.lit(CONTEXT_BONUS)).otherwise(F.lit(0.0))
             return F.struct(
                 F.lit(kind).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
                 F.round(F.lit(BASE_SCORES[kind]) + bonus, 2).alias("score"),
             )
 
-        return F.transform(F.filter(F.col(f"_spans_{kind}"), lambda s: _confirmed(kind, s["value"])), score)
+        confirmed = F.filter(F.col(located[kind]), lambda s: _confirmed(kind, s["value"]))
+        cut = F.regexp_extract_all(whole, F.lit(f"(?s).{{1,{STRETCH}}}+"), F.lit(0))
+        scores = _with(cut, lambda stretches: F.transform(confirmed, lambda span: score(span, stretches)))
+        return F.when(F.size(located[kind]) > 0, scores).otherwise(F.array().cast(f"array<{SCORED}>"))
 
-    rows = rows.withColumn("_base", F.concat(*(scored(kind) for kind in KINDS[:4])))
-    rows = rows.withColumn("_more", F.concat(*(scored(kind) for kind in KINDS[4:])))
+    rows = rows.withColumn(base, F.concat(*(scored(kind) for kind in KINDS[:4])))
+    rows = rows.withColumn(more, F.concat(*(scored(kind) for kind in KINDS[4:])))
     apart = F.filter(
-        F.col("_more"),
+        F.col(more),
         lambda m: (m["score"] >= MIN_SCORE)
-        & ~F.exists(F.col("_base"), lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])),
+        & ~F.exists(F.col(base), lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])),
     )
-    rows = rows.withColumn("personal_data", F.concat("_base", apart))
-    helpers = ["_text", "_base", "_more", *(f"_{part}_{kind}" for part in ("found", "spans") for kind in patterns)]
-    return rows.drop(*helpers)
+    rows = rows.withColumn("personal_data", F.concat(base, apart))
+    return rows.drop(whole, base, more, *found.values(), *located.values())
 
 
 def span_list(spans: Column) -> Column:

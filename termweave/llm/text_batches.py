@@ -98,3 +98,11 @@ def run_hashes(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     if len(values) and place.max() > 63:
         weights += (place >> 6).astype(np.uint64)
     return scrambled(np.add.reduceat(values * weights, first))
+
+
+def free_name(name: str, columns: Iterable[str]) -> str:
+    """The name with as many underscores before it as make it differ from all columns."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
