@@ -23,8 +23,10 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 #: Words whose token ids a Python worker remembers before it starts anew (about 50 bytes each).
 REMEMBERED_WORDS = 2_000_000
-#: Parts into which pieces of one length are dealt while they are numbered.
-RANK_PARTS = 32
+#: Pieces of one length are dealt to parts while they are numbered: one more for so many pieces of any length, up to a bound
+#: that keeps the table of their counts small.
+PIECES_PER_PART = 1_000_000
+MIN_PARTS, MAX_PARTS = 32, 1024
 
 
 def _unit_tables() -> tuple[np.ndarray, np.ndarray]:
@@ -229,14 +231,19 @@ def _places(bins: list[tuple[int, dict[int, int]]], capacity: int) -> dict[str,
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of at most ``capacity`` tokens.
 
-    Pieces of one length are interchangeable: each gets a number within its length, counted in parts
-    so that a length many pieces share does not meet in one task.  Repeated rows are packed as
-    separate pieces; an empty table gives an empty result.
+    A piece of full capacity is a sequence by itself, with a negative number.  Other pieces of one length
+    are interchangeable: each gets a number within its length, counted in parts so that a length many
+    pieces share does not meet in one task.  Repeated rows are packed as separate pieces; an empty table
+    gives an empty result.
     """
     pieces = checkpointed(pieces)  # the numbers below must refer to the rows that are placed
-    parted = pieces.withColumn("_part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_PARTS)).cast("int"))
-    # at most capacity x RANK_PARTS rows
-    sizes = np.zeros((capacity + 1, RANK_PARTS), dtype=np.int64)
+    alone = (-1 - F.monotonically_increasing_id()).alias("sequence_id")
+    full = pieces.where(F.col("length") == capacity).select("*", alone, F.lit(0).cast("long").alias("offset"))
+    rest = pieces.where(F.col("length") < capacity)
+    n_parts = min(MAX_PARTS, MIN_PARTS + rest.count() // PIECES_PER_PART)
+    parted = rest.withColumn("_part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_parts)).cast("int"))
+    # at most capacity x MAX_PARTS rows
+    sizes = np.zeros((capacity + 1, n_parts), dtype=np.int64)
     for row in parted.groupBy("length", "_part").count().toLocalIterator():
         sizes[row["length"], row["_part"]] = row["count"]
     before = np.cumsum(sizes, axis=1) - sizes
@@ -259,7 +266,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     alike = Window.partitionBy("length", "_part").orderBy("doc_id", "piece")
     numbered = parted.withColumn("_nth", F.row_number().over(alike).cast("long"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return numbered.mapInArrow(place, f"{fields}, sequence_id long, offset long")
+    return numbered.mapInArrow(place, f"{fields}, sequence_id long, offset long").unionByName(full)
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
