@@ -128,27 +128,34 @@ def find_licenses(files: DataFrame) -> DataFrame:
     the file, or a comment, paragraph, sentence or line of it, agrees with by the cosine of TF-IDF vectors;
     the longest such part counts.  Document frequencies come from all files.
     Otherwise it inherits that of the nearest directory above it, its own included, that holds a
-    licence file (LICENSE, COPYING or NOTICE) with a known licence; of several in one directory the
-    best match counts, then the first by path.  ``stated_in`` is the path the licence comes from.  Files
+    licence file (LICENSE, COPYING or NOTICE) with a known licence; several in one directory, as
+    of a project under a choice of licences, are all given, sorted and joined by commas, each with its first path
+    in ``stated_in``.  ``stated_in`` is the path the licence comes from, and ``cosine`` is null if it is inherited.  Files
     without either, with a null path, or with neither text nor licence above get nulls.  Columns with
     the new names are replaced.
     """
     files = files.drop("license", "cosine", "stated_in")
     stated = checkpointed(_stated(files))
     directory = F.regexp_replace("path", "/?[^/]*$", "")
-    best = F.max_by(F.struct("license", "path"), F.struct("cosine", F.col("license")))
-    above = stated.where(F.col("path").rlike(LICENCE_FILE)).groupBy(directory.alias("above")).agg(best.alias("from"))
+    licence_files = stated.where(F.col("path").rlike(LICENCE_FILE)).groupBy(directory.alias("above"), "license").agg(F.min("path").alias("path"))
+    # no more entries than there are known licences
+    all_of = F.array_sort(F.collect_list(F.struct("license", "path")))
+    above = licence_files.groupBy("above").agg(all_of.alias("all")).select(
+        "above", F.struct(F.array_join("all.license", ", ").alias("license"), F.array_join("all.path", ", ").alias("path")).alias("from")
+    )
     # every directory once, with itself and all directories above it
     directories = files.where("path is not null").select(directory.alias("directory")).distinct()
     parts = F.split("directory", "/")
     chain = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
     levels = directories.select("directory", F.explode(F.array_distinct(chain)).alias("above"))
     nearest = levels.join(above, "above").groupBy("directory").agg(F.max_by("from", F.length("above")).alias("from"))
-    own = stated.withColumnRenamed("path", "_path")
-    rows = files.withColumn("directory", directory).join(own, F.col("path") == F.col("_path"), "left").join(nearest, "directory", "left")
+    own = stated.select(F.struct("path", "license", "cosine").alias("own"))
+    files, nearest = files.alias("files"), nearest.alias("nearest")
+    rows = files.join(own.alias("stated"), F.col("files.path") == F.col("stated.own.path"), "left")
+    rows = rows.join(nearest, F.regexp_replace("files.path", "/?[^/]*$", "") == F.col("nearest.directory"), "left")
     return rows.select(
-        *(F.col(f"`{c}`") for c in files.columns),
-        F.coalesce("license", "from.license").alias("license"),
-        "cosine",
-        F.coalesce("_path", "from.path").alias("stated_in"),
+        "files.*",
+        F.coalesce("stated.own.license", "nearest.from.license").alias("license"),
+        F.col("stated.own.cosine").alias("cosine"),
+        F.coalesce("stated.own.path", "nearest.from.path").alias("stated_in"),
     )
