@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termweave.llm.text_batches import SLICE_BYTES, joined_bytes, text_slices
+from termweave.llm.text_batches import SLICE_BYTES, free_name, joined_bytes, text_slices
 from termweave.operators.materialize import broadcast_if_small
 
 GRAM_BYTES = 4
@@ -185,6 +185,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
     added = ["lang_pred", "score", "languages", "unexplained"]
     others = [c for c in documents.columns if c not in added]
+    has_letter = free_name("has_letter", documents.columns)
     share = pa.struct([("lang", pa.string()), ("share", pa.float64())])
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +195,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
             shares, unexplained = language_shares(batch.column("text"), model)
             order = np.argsort(-shares, axis=1, kind="stable").tolist()
             lists = []
-            for letters, ranked, row in zip(batch.column("_has_letter").to_pylist(), order, shares.tolist()):
+            for letters, ranked, row in zip(batch.column(has_letter).to_pylist(), order, shares.tolist()):
                 granted = [{"lang": model.languages[i], "share": row[i]} for i in ranked if row[i] > 0]
                 if letters and not granted and model.languages:
                     granted = [{"lang": model.languages[ranked[0]], "share": 0.0}]
@@ -206,7 +207,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, [*others, *added])
 
     fields = "".join(f"`{c}` {documents.schema[c].dataType.simpleString()}, " for c in others)
-    rows = documents.select(*(F.col(f"`{c}`") for c in others), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_has_letter"))
+    rows = documents.select(*(F.col(f"`{c}`") for c in others), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias(has_letter))
     return rows.mapInArrow(
         predict, f"{fields}lang_pred string, score double, languages array<struct<lang:string,share:double>>, unexplained double"
     )

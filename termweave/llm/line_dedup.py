@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.llm.text_batches import text_slices
+from termweave.llm.text_batches import free_name, text_slices
 from termweave.operators.materialize import checkpointed
 
 MIN_CHARS = 20
@@ -209,20 +209,21 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_do
     to the case of A to Z; keys of fewer than ``min_chars`` code points always stay.  A shared line
     stays in the documents with the largest doc_id that holds it.  All columns are returned, with
     ``text`` replaced and ``n_lines`` and ``n_dropped`` added (replacing columns of these names).  A null or empty text is
-    one empty line.  Rows of the same doc_id lose the same lines; a null doc_id ranks below all others.
+    one empty line.  Repeated rows count as several documents and rows of the same doc_id lose the same lines; a null doc_id ranks below all others.
     """
     marks = repeated_lines(documents, min_chars, min_documents)
+    marked_lines, marked_id = (free_name(name, documents.columns) for name in ("marked_lines", "marked_id"))
     # no more entries than the document has lines
-    per_document = marks.groupBy("doc_id").agg(F.collect_list(F.struct("slot", "mark")).alias("_lines"))
+    per_document = marks.groupBy("doc_id").agg(F.collect_list(F.struct("slot", "mark")).alias(marked_lines))
     others = [c for c in documents.columns if c not in ("text", "n_lines", "n_dropped")]
     joined = documents.join(
-        per_document.withColumnRenamed("doc_id", "_doc"), F.col("doc_id").eqNullSafe(F.col("_doc")), "left"
-    ).select(*(F.col(f"`{c}`") for c in others), "text", "_lines")
+        per_document.withColumnRenamed("doc_id", marked_id), F.col("doc_id").eqNullSafe(F.col(marked_id)), "left"
+    ).select(*(F.col(f"`{c}`") for c in others), "text", marked_lines)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             texts, before, dropped = [], [], []
-            for text, marked in zip(batch.column("text").to_pylist(), batch.column("_lines")):
+            for text, marked in zip(batch.column("text").to_pylist(), batch.column(marked_lines)):
                 lines = (text or "").encode().split(b"\n")
                 kept = lines
                 if marked.is_valid:

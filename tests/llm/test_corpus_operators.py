@@ -253,6 +253,19 @@ def test_personal_data(spark):
     assert [(r.n_email, r.spans, r.base_sha256) for r in row[1:]] == [(0, "", sha(""))] * 2
 
 
+def test_personal_data_with_many_matches_and_odd_tables(spark):
+    # invented addresses: offsets must equal those of a plain search, over several groups of spans and stretches of text
+    text = "é😀 ".join(f"10.0.{i % 250}.{i % 300} or x{i}@y.org" for i in range(3000))
+    plain = [f"email:{m.start()}:{m.end()}" for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    ips = re.finditer(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", text)
+    plain += [f"ip:{m.start()}:{m.end()}" for m in ips if max(map(int, m.group().split("."))) <= 255]
+    rows = spark.createDataFrame([(1, text, "mine")] * 2, "doc_id long, text string, whole_text string")
+    assert [r.base_sha256 for r in personal_data.personal_data_report(rows).collect()] == [sha(",".join(plain))] * 2
+    found = personal_data.find_personal_data(rows.where("doc_id = 1"))
+    assert found.columns == [*rows.columns, "personal_data"] and found.first().whole_text == "mine"
+    assert personal_data.personal_data_report(rows.limit(0)).count() == 0
+
+
 def test_long_runs_do_not_stall_patterns(spark):
     text = "a" * 200_000 + " " + "1" * 200_000 + " " + ".a" * 100_000 + " x@y" + ".z" * 50_000
     row = personal_data.personal_data_report(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
@@ -313,6 +326,42 @@ def test_main_text_of_pages():
     assert page_text.main_text(None) == page_text.main_text("") == page_text.main_text("<p> </p>") == ""
 
 
+def test_main_text_does_not_depend_on_names(spark):
+    # invented pages: layout words in classes, unclosed elements, long comments, no article element
+    words = ("words of text " * 20).strip()
+    rich = f"<p>{words}</p>"
+    pages = {
+        f'<div class="content no-sidebar"><div class="post-header"><h1>T</h1></div>{rich}<section id="related-work"><p>R</p></section></div>'
+        f'<div class="comments">{rich * 5}</div>': f"T\n\n{words}\n\nR",
+        f'<p class="cookie-notice">We use<article><h1>T</h1>{rich}</article>': f"T\n\n{words}",
+        f'<div class="sidebar-left">{rich}<p>x</div><footer>f</footer>': f"{words}\n\nx",
+        f"<header><h1>Site</h1></header><div><h1>T</h1><div>{rich}{rich}</div></div><form>{rich}</form>": f"T\n\n{words}\n\n{words}",
+        f'<ul><li><a href="/">Home</a></ul><div>Buy now</div><h1>T</h1>{rich}<p>End.<footer>f</footer>': f"T\n\n{words}\n\nEnd.",
+        "": "", "<div>" * 3000 + "x": "x",
+    }
+    rows = [(i, None, html) for i, html in enumerate(pages)] + [(99, "u", None)]
+    found = page_text.page_text_report(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == dict(enumerate(pages.values())) | {99: ""}
+    assert all(r.n_chars == len(r.text) for r in found)
+
+
+def test_articles_are_found_without_their_element(spark, small_dir):
+    for row in spark.read.parquet(f"{small_dir}/pages.parquet").where("html is not null").collect():
+        assert page_text.main_text(re.sub(r"<(/?)article\b", r"<\1div", row.html)) == page_text.main_text(row.html)
+
+
+def test_a_choice_of_licences_is_inherited_whole(spark):
+    # invented files
+    files = [
+        ("d/LICENSE-MIT", "Released under the MIT License.", "mine"), ("d/LICENSE-APACHE", "Licensed under the Apache License, Version 2.0.", None),
+        ("d/x/y.py", "print(1)", "too"),
+    ]
+    rows = licenses.find_licenses(spark.createDataFrame(files, "path string, text string, directory string"))
+    last = rows.where("path = 'd/x/y.py'").first()
+    assert (last.directory, last.license, last.stated_in) == ("too", "Apache-2.0, MIT", "d/LICENSE-APACHE, d/LICENSE-MIT")
+    assert licenses.find_licenses(rows.limit(0)).count() == 0
+
+
 def test_licenses_are_stated_or_inherited(spark):
     # invented files
     files = [
