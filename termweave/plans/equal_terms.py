@@ -28,33 +28,27 @@ def choose_terms(records: DataFrame, names: DataFrame, earlier: DataFrame) -> Da
     most records of the same trait and fields had, then of the same trait; what is still equal goes to
     the smaller IRI.  Traits and names are compared without regard to case and outer white space.
     """
-    names = names.select(normal_form(F.col("text")).alias("name"), "IRI").where("IRI is not null").distinct()
-    keyed = records.select("id", normal_form(F.col("trait")).alias("name"), *FIELDS)
-    known = keyed.join(earlier.select("id", F.col("IRI").alias("own")), "id", "left")
+    names = names.select(normal_form(F.col("text")).alias("name"), "IRI").where("name is not null and IRI is not null").distinct()
+    keyed = records.select("id", normal_form(F.col("trait")).alias("name"), *FIELDS).where("name is not null")
+    known = keyed.join(earlier.select("id", "IRI"), "id", "left")
+    # an earlier term counts only if it carries the name
+    known = known.join(names.withColumn("own", F.col("IRI")), ["name", "IRI"], "left").select("id", "name", *FIELDS, "own")
 
-    # votes are counted per name, fields and term; both tables stay as small as the names are many
-    votes = known.join(names.withColumnRenamed("IRI", "own"), ["name", "own"], "left_semi")
-    votes = votes.groupBy("name", *FIELDS, F.col("own").alias("IRI")).agg(F.count("*").alias("alike"))
+    votes = known.where("own is not null").groupBy("name", *FIELDS, F.col("own").alias("IRI")).agg(F.count("*").alias("alike"))
     in_general = votes.groupBy("name", "IRI").agg(F.sum("alike").alias("general"))
 
-    # records that agree in name, fields and earlier term get the same answer, so it is found once for them
-    cases = known.join(names.select("name").distinct(), "name", "left_semi").select("name", *FIELDS, "own").distinct()
-    options = cases.join(names, "name").join(in_general, ["name", "IRI"], "left")
-    same = [options[c].eqNullSafe(votes[c]) for c in ("name", *FIELDS, "IRI")]
-    options = options.join(votes, same[0] & same[1] & same[2] & same[3], "left").select(
-        options.name, *(options[c] for c in FIELDS), "own", options.IRI, "general", "alike"
-    )
-    preference = F.struct(
-        F.when(F.col("own") == F.col("IRI"), 0).otherwise(1).alias("not_own"),
-        (-F.coalesce("alike", F.lit(0))).alias("alike"),
-        (-F.coalesce("general", F.lit(0))).alias("general"),
-        "IRI",
-    )
-    answers = options.groupBy("name", *FIELDS, "own").agg(F.count("*").alias("candidates"), F.min(preference).alias("best"))
-    agree = known.name == answers.name
-    for c in (*FIELDS, "own"):
-        agree = agree & known[c].eqNullSafe(answers[c])
-    return known.join(answers, agree).select("id", "candidates", F.col("best.IRI").alias("IRI"))
+    # one answer for each name and one for each name with its fields: records never meet all terms of their name
+    general = (-F.coalesce("general", F.lit(0))).alias("general")
+    usual = names.join(in_general, ["name", "IRI"], "left").groupBy("name")
+    usual = usual.agg(F.count("*").alias("candidates"), F.min(F.struct(general, "IRI")).alias("usual"))
+    alike = votes.join(in_general, ["name", "IRI"]).groupBy("name", *FIELDS)
+    alike = alike.agg(F.min(F.struct((-F.col("alike")).alias("alike"), general, "IRI")).alias("best"))
+
+    named = known.join(usual, "name")
+    agree = named.name == alike.name
+    for c in FIELDS:
+        agree = agree & named[c].eqNullSafe(alike[c])
+    return named.join(alike, agree, "left").select("id", "candidates", F.coalesce("own", "best.IRI", "usual.IRI").alias("IRI"))
 
 
 def choose_among_equal_terms(spark: SparkSession, folder: str) -> DataFrame:
