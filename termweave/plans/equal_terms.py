@@ -6,6 +6,7 @@ records of the same trait in the same category, and for the trait in general.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +30,17 @@ def choose_terms(records: DataFrame, names: DataFrame, earlier: DataFrame) -> Da
     the smaller IRI.  Traits and names are compared without regard to case and outer white space.
     """
     names = names.select(normal_form(F.col("text")).alias("name"), "IRI").where("name is not null and IRI is not null").distinct()
+    sizes = names.groupBy("name").agg(F.count("*").alias("candidates"))
     keyed = records.select("id", normal_form(F.col("trait")).alias("name"), *FIELDS).where("name is not null")
     known = keyed.join(earlier.select("id", "IRI"), "id", "left")
     # an earlier term counts only if it carries the name
-    known = known.join(names.withColumn("own", F.col("IRI")), ["name", "IRI"], "left").select("id", "name", *FIELDS, "own")
+    own = names.join(sizes, "name").withColumn("own", F.col("IRI"))
+    known = known.join(own, ["name", "IRI"], "left").select("id", "name", *FIELDS, "own", "candidates")
+    # read three times: for the votes, for the records that keep their term and for the others
+    known = known.persist(StorageLevel.MEMORY_AND_DISK)
 
     votes = known.where("own is not null").groupBy("name", *FIELDS, F.col("own").alias("IRI")).agg(F.count("*").alias("alike"))
+    votes = votes.persist(StorageLevel.MEMORY_AND_DISK)
     in_general = votes.groupBy("name", "IRI").agg(F.sum("alike").alias("general"))
 
     # one answer for each name and one for each name with its fields: records never meet all terms of their name
@@ -44,17 +50,19 @@ def choose_terms(records: DataFrame, names: DataFrame, earlier: DataFrame) -> Da
     alike = votes.join(in_general, ["name", "IRI"]).groupBy("name", *FIELDS)
     alike = alike.agg(F.min(F.struct((-F.col("alike")).alias("alike"), general, "IRI")).alias("best"))
 
-    named = known.join(usual, "name")
+    # only records without a term of their own are moved on to the answers
+    named = known.where("own is null").drop("candidates").join(usual, "name")
     agree = named.name == alike.name
     for c in FIELDS:
         agree = agree & named[c].eqNullSafe(alike[c])
-    return named.join(alike, agree, "left").select("id", "candidates", F.coalesce("own", "best.IRI", "usual.IRI").alias("IRI"))
+    others = named.join(alike, agree, "left").select("id", "candidates", F.coalesce("best.IRI", "usual.IRI").alias("IRI"))
+    return known.where("own is not null").select("id", "candidates", F.col("own").alias("IRI")).unionByName(others)
 
 
 def choose_among_equal_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The term of every current record whose trait names one or more terms, learned from the mapper's previous release."""
     inp = Inputs(spark, folder)
     records = R.current_records(inp.study_records, (*R.CURRENT_COLUMNS, *FIELDS))
-    previous = M.best_mappings(read_table(spark, folder, "previous_trait_mappings"), 0.0)
+    previous = M.best_iris(read_table(spark, folder, "previous_trait_mappings"), 0.0)
     earlier = previous.select(F.col("SourceTermID").alias("id"), F.col("MappedTermIRI").alias("IRI"))
     return choose_terms(records, candidate_terms(inp), earlier)

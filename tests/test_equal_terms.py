@@ -25,3 +25,20 @@ def test_earlier_mappings_decide_from_the_record_to_the_trait(spark):
         "v1": (3, "t2"), "v2": (3, "t2"), "v3": (3, "t3"), "v4": (3, "t1"), "v5": (3, "t1"),
     }
     assert chosen.count() == len(got)
+
+
+def test_records_with_a_term_of_their_own_are_not_moved_on(spark):
+    records = spark.createDataFrame([("r", "fever", "a", "x")], "id string, trait string, category string, subcategory string")
+    names = spark.createDataFrame([("fever", "t1")], "text string, IRI string")
+    earlier = spark.createDataFrame([("r", "t1")], "id string, IRI string")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        plan = choose_terms(records, names, earlier)._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        )
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert "isnull(own#" in plan
