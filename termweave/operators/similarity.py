@@ -65,9 +65,13 @@ def ngrams(text: Column, n: int = NGRAM) -> Column:
 
 
 def term_frequencies(texts: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, gram, tf) for the distinct normalised texts of ``texts``."""
+    """(key, gram, tf) for the distinct normalised texts of ``texts``.
+
+    Texts are dealt out by key before they are cut, so their 3-grams need not be moved to be counted and weighed.
+    """
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        texts.select(key, F.explode(ngrams(F.col(text))).alias("gram"))
+        texts.select(key, text).repartition(parts, key).select(key, F.explode(ngrams(F.col(text))).alias("gram"))
         .groupBy(key, "gram")
         .agg(F.count(F.lit(1)).cast("double").alias("tf"))
     )
@@ -83,25 +87,27 @@ def idf_table(doc_tf: DataFrame, key: str) -> tuple[DataFrame, Column]:
 
 
 def unit_vectors(tf: DataFrame, idf: DataFrame, key: str, unseen: Column) -> DataFrame:
-    """(key, gram, w, df): tf-idf weights scaled to unit length per key."""
+    """(key, gram, w, rest): tf-idf weights scaled to unit length per key.
+
+    ``rest`` is the sum of the squared weights of the 3-gram and of those before it in the global order,
+    which begins with the most common (df over the term texts, ties by the 3-gram).
+    """
     weighted = tf.join(idf, "gram", "left").select(
         key, "gram", F.coalesce("df", F.lit(0)).alias("df"), (F.col("tf") * F.coalesce("idf", unseen)).alias("w")
     )
-    norms = weighted.groupBy(key).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    return weighted.join(norms, key).select(key, "gram", "df", (F.col("w") / F.col("norm")).alias("w"))
+    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(key)))
+    scaled = weighted.select(key, "gram", "df", (F.col("w") / norm).alias("w"))
+    order = Window.partitionBy(key).orderBy(F.col("df").desc(), F.col("gram")).rowsBetween(Window.unboundedPreceding, 0)
+    return scaled.select(key, "gram", "w", F.sum(F.col("w") * F.col("w")).over(order).alias("rest"))
 
 
 def kept_grams(vectors: DataFrame, key: str, threshold: float) -> DataFrame:
     """(gram, key, w, rest) rows of the 3-grams each vector keeps for the candidate join.
 
-    Per vector, 3-grams are taken in the global order from the most common
-    (df over the term texts, ties by the 3-gram); they are left out while the
-    sum of their squared weights stays below threshold², and the others are kept.
-    ``rest`` is that sum up to and including the 3-gram.
+    Those that come first in the global order are left out while the sum of their squared weights stays
+    below threshold².
     """
-    order = Window.partitionBy(key).orderBy(F.col("df").desc(), F.col("gram"))
-    running = vectors.withColumn("rest", F.sum(F.col("w") * F.col("w")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return running.where(F.col("rest") >= F.lit(threshold * threshold)).select("gram", key, "w", "rest")
+    return vectors.where(F.col("rest") >= F.lit(threshold * threshold)).select("gram", key, "w", "rest")
 
 
 def word_runs(text: Column) -> Column:
@@ -153,7 +159,7 @@ def part_norms(vectors: DataFrame, key: str, name: str) -> DataFrame:
     norms = vectors.groupBy(key, part).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
     norms = norms.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("part", "norm"))).alias("norms"))
     every = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda i: F.coalesce(F.col("norms")[i], F.lit(0.0)))
-    return norms.select(key, every.alias(name))
+    return norms.select(key, every.alias(name)).hint("merge")
 
 
 def candidate_pairs(
@@ -169,7 +175,7 @@ def candidate_pairs(
     least = least.select(q_key, F.greatest("equal", "reached", F.lit(bound)).alias("least"))
     probes = kept_grams(q_vec, q_key, bound).join(least, q_key).where("rest >= least * least")
     probes = probes.select("gram", q_key, "least", F.col("w").alias("wq"), F.col("rest").alias("rest_q"))
-    blocks = posting_blocks(kept_grams(d_vec, d_key, bound), d_key)
+    blocks = posting_blocks(kept_grams(d_vec, d_key, bound), d_key).hint("merge")
     within = probes.join(blocks, "gram").where("rest_q * top >= least * least")
     shared = within.select(q_key, "least", "wq", "rest_q", F.inline("postings")).where("rest_q * rest_d >= least * least")
     after = F.sqrt(F.greatest(F.expr("rest_q - wq * wq"), F.lit(0.0)) * F.greatest(F.expr("rest_d - wd * wd"), F.lit(0.0)))
@@ -192,14 +198,19 @@ def best_matches(
     smallest ``rank`` wins among equal rounded scores.  Texts are already
     normalised and distinct per key.
     """
-    d_tf = checkpointed(term_frequencies(documents, d_key, "text"))
-    idf, unseen = idf_table(d_tf, d_key)
-    # both vector tables are read by the candidate join and the scoring
-    d_vec = checkpointed(unit_vectors(d_tf, idf, d_key, unseen))
-    q_vec = checkpointed(unit_vectors(term_frequencies(queries, q_key, "text"), idf, q_key, unseen))
-    pairs = candidate_pairs(queries, documents, q_vec, d_vec, threshold, q_key, d_key)
-    scored = pair_scores(pairs, q_vec, d_vec, q_key, d_key).withColumn("score", F.round("score", SCORE_DECIMALS))
+    # numbers stand for the texts, which would be repeated with each 3-gram otherwise
+    documents = checkpointed(documents.select(d_key, "text", "rank").withColumn("d_no", F.monotonically_increasing_id()))
+    queries = checkpointed(queries.select(q_key, "text").withColumn("q_no", F.monotonically_increasing_id()))
+    d_tf = checkpointed(term_frequencies(documents, "d_no", "text"))
+    idf, unseen = idf_table(d_tf, "d_no")
+    # both vector tables are read by the candidate join and the scoring; they are far larger than Spark
+    # estimates from the texts, so without the hint it would collect and broadcast them
+    d_vec = checkpointed(unit_vectors(d_tf, idf, "d_no", unseen)).hint("merge")
+    q_vec = checkpointed(unit_vectors(term_frequencies(queries, "q_no", "text"), idf, "q_no", unseen)).hint("merge")
+    pairs = candidate_pairs(queries, documents, q_vec, d_vec, threshold, "q_no", "d_no")
+    scored = pair_scores(pairs, q_vec, d_vec, "q_no", "d_no").withColumn("score", F.round("score", SCORE_DECIMALS))
     scored = scored.where(F.col("score") >= F.lit(threshold))
-    ranked = scored.join(documents.select(d_key, "rank"), d_key)
-    best = ranked.groupBy(q_key).agg(F.min(F.struct((-F.col("score")).alias("s"), "rank", d_key)).alias("b"))
+    ranked = scored.join(documents.select("d_no", d_key, "rank"), "d_no")
+    best = ranked.groupBy("q_no").agg(F.min(F.struct((-F.col("score")).alias("s"), "rank", d_key)).alias("b"))
+    best = best.join(queries.select("q_no", q_key), "q_no")
     return best.select(q_key, F.col(f"b.{d_key}").alias(d_key), (-F.col("b.s")).alias("score"))

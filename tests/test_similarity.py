@@ -90,3 +90,14 @@ def test_pairs_to_score_do_not_grow_with_alike_texts(spark):
         q_vectors = SIM.unit_vectors(SIM.term_frequencies(queries, "q", "text"), idf, "q", unseen)
         per_query.append(SIM.candidate_pairs(queries, docs, q_vectors, vectors, 0.6, "q", "d").count() / 60)
     assert all(1 <= pairs < 2 for pairs in per_query)
+
+
+def test_vectors_are_never_broadcast(spark, tmp_path):
+    # Spark takes 3-gram rows for as small as the files that the texts come from
+    spark.createDataFrame([("heart disease", 1)], "d string, rank int").write.parquet(f"{tmp_path}/docs")
+    spark.createDataFrame([("heart disease type 2",)], "q string").write.parquet(f"{tmp_path}/queries")
+    docs = spark.read.parquet(f"{tmp_path}/docs").selectExpr("d", "d as text", "rank")
+    queries = spark.read.parquet(f"{tmp_path}/queries").selectExpr("q", "q as text")
+    plan = SIM.best_matches(queries, docs, 0.5)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [" in line and "gram#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
