@@ -232,3 +232,16 @@ def test_join_path_equals_inline_path_on_real_tables(spark, small_dir):
     c = sorted(tuple(r) for r in inline.expand_table(curies).collect())
     d = sorted(tuple(r) for r in joined.expand_table(curies).collect())
     assert c == d
+
+
+def test_closure_rounds_write_every_pair_once(spark, monkeypatch):
+    written = []
+
+    def counted(df, inner=hierarchy.round_result):
+        out, n = inner(df)
+        written.append(n)
+        return out, n
+
+    monkeypatch.setattr(hierarchy, "round_result", counted)
+    edges = spark.createDataFrame([(f"t{i}", f"t{i + 1}") for i in range(12)] + [("t12", "t9")], "Subject string, Object string")
+    assert sum(written) == 0 and hierarchy.transitive_closure(edges).count() == sum(written)
