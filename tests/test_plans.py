@@ -6,7 +6,8 @@ import contextlib
 import io
 
 from termweave.operators import hierarchy, mappings
-from termweave.plans import records, search
+from termweave.plans import counts, records, search
+from termweave.plans.context import Inputs
 
 
 def formatted(df) -> str:
@@ -47,3 +48,9 @@ def test_estimates_read_records_once_per_term_before_they_meet_ancestors(spark):
     for part in plan.split("Join ")[1:]:
         before_records = part.split("record_id")[0]
         assert "hll_sketch_agg" in part.split("record_id")[0] or "record_id" not in part, before_records
+
+
+def test_identifiers_are_expanded_once_per_term_not_per_closure_pair(spark, small_dir):
+    for df in (Inputs(spark, small_dir).closure_iris, counts.inherited_mapping_counts(spark, small_dir)):
+        # the expansion names this address; conditions on its result would repeat it many times
+        assert "dbpedia.org/resource" not in df._jdf.queryExecution().optimizedPlan().toString()
