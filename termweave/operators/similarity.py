@@ -170,7 +170,7 @@ def candidate_pairs(
     bound = max(threshold - half - ROUNDING, 0.0)
     known = documents.select("text", F.lit(max(1 - half - ROUNDING, bound)).alias("equal")).distinct()
     reached = pair_scores(promising_pairs(queries, documents, q_key, d_key), q_vec, d_vec, q_key, d_key)
-    reached = reached.select(q_key, (F.col("score") - 2 * half - ROUNDING).alias("reached"))
+    reached = reached.select(q_key, (F.col("score") - 2 * half - ROUNDING).alias("reached")).hint("merge")
     least = queries.join(known, "text", "left").join(reached, q_key, "left")
     least = least.select(q_key, F.greatest("equal", "reached", F.lit(bound)).alias("least"))
     probes = kept_grams(q_vec, q_key, bound).join(least, q_key).where("rest >= least * least")
@@ -198,9 +198,11 @@ def best_matches(
     smallest ``rank`` wins among equal rounded scores.  Texts are already
     normalised and distinct per key.
     """
-    # numbers stand for the texts, which would be repeated with each 3-gram otherwise
-    documents = checkpointed(documents.select(d_key, "text", "rank").withColumn("d_no", F.monotonically_increasing_id()))
-    queries = checkpointed(queries.select(q_key, "text").withColumn("q_no", F.monotonically_increasing_id()))
+    # numbers stand for the texts, which would be repeated with each 3-gram otherwise; the hints keep both
+    # tables, which many joins read, from being sent through the driver once for each of them
+    documents = documents.select(d_key, "text", "rank").withColumn("d_no", F.monotonically_increasing_id())
+    queries = queries.select(q_key, "text").withColumn("q_no", F.monotonically_increasing_id())
+    documents, queries = checkpointed(documents).hint("merge"), checkpointed(queries).hint("merge")
     d_tf = checkpointed(term_frequencies(documents, "d_no", "text"))
     idf, unseen = idf_table(d_tf, "d_no")
     # both vector tables are read by the candidate join and the scoring; they are far larger than Spark

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.operators import similarity as SIM
+from termweave.operators.materialize import checkpointed
 from termweave.plans.build import PRIMARY_ONTOLOGY, build_database
 from termweave.plans.context import Inputs
 from termweave.session import work_dir
@@ -63,6 +64,7 @@ def map_records(inp: Inputs, records: DataFrame, min_score: float = DEFAULT_MIN_
         .agg(F.min(F.struct("Subject", "kind", "IRI")).alias("t"))
         .select("d", F.col("d").alias("text"), F.struct("t.Subject", "t.kind").alias("rank"), "t")
     )
+    docs = checkpointed(docs).hint("merge")
     traits = records.where(F.col("trait").isNotNull()).withColumn("q", SIM.normalised_text(F.col("trait")))
     queries = traits.where(F.length("q") > 0).select("q", F.col("q").alias("text")).distinct()
     best = SIM.best_matches(queries, docs.select("d", "text", "rank"), min_score)
@@ -70,9 +72,10 @@ def map_records(inp: Inputs, records: DataFrame, min_score: float = DEFAULT_MIN_
         "q", "score", F.col("t.Subject").alias("Subject"), F.col("t.IRI").alias("IRI")
     )
     labels = inp.labels.select("Subject", F.col("Object").alias("MappedTermLabel"))
+    # a label belongs to a term, so it is looked up once per text and not once per record
+    chosen = chosen.join(labels.hint("merge"), "Subject", "left")
     return (
-        traits.join(chosen, "q")
-        .join(labels, "Subject", "left")
+        traits.join(chosen.hint("merge"), "q")
         .select(
             F.col("id").alias("SourceTermID"),
             F.col("trait").alias("SourceTerm"),

@@ -101,3 +101,11 @@ def test_vectors_are_never_broadcast(spark, tmp_path):
     plan = SIM.best_matches(queries, docs, 0.5)._jdf.queryExecution().executedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join [" in line and "gram#" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_texts_are_not_sent_through_the_driver_for_each_join(spark):
+    texts = spark.createDataFrame([("heart disease", 1), ("liver disease", 2)], "text string, rank int")
+    queries, documents = texts.select(F.col("text").alias("q"), "text"), texts.select(F.col("text").alias("d"), "text", "rank")
+    best = SIM.best_matches(queries, documents, 0.6)
+    assert "Broadcast" not in best._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.q, r.d) for r in best.collect()) == [("heart disease",) * 2, ("liver disease",) * 2]
