@@ -23,22 +23,28 @@ TAIL_END = 1e-17
 
 
 def _largest(records: DataFrame, term: str, k: int) -> DataFrame:
-    """The k largest records per term and population, ranked from 1; of equal ones the smaller id comes first."""
+    """The k largest records per term and population, each once, ranked from 1; of equal ones the smaller id comes first.
+
+    Repeats of a record share its rank, so they need not be removed before the shuffle, and every task
+    passes on only the rows that can still be among the k largest.
+    """
     order = Window.partitionBy(term, "population").orderBy(F.desc("sample_size"), "id")
-    return records.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return records.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= k).distinct()
 
 
 def largest_records_per_term(records: DataFrame, mappings: DataFrame, below: DataFrame, k: int) -> DataFrame:
     """(Subject, population, rank, id, trait, sample_size) of the k largest records under every term.
 
-    ``below`` holds (via, match): each term with itself and the terms below it.  A record among the largest
-    of a term is among the largest of those it is mapped to, so only these are looked at further up.
+    ``records`` holds one row per id, ``below`` (via, match): each term with itself and the terms below it.
+    A record among the largest of a term is among the largest of those it is mapped to, so only these are
+    looked at further up.  Traits are added to the records found at the end.
     """
     sized = records.where("sample_size is not null").select("id", "trait", "population", "sample_size")
     mapped = mappings.where("MappedTermCURIE is not null").select(F.col("SourceTermID").alias("id"), F.col("MappedTermCURIE").alias("match"))
-    own = _largest(sized.join(mapped.distinct(), "id"), "match", k).drop("rank")
-    under = own.join(below, "match").withColumnRenamed("via", "Subject").drop("match").distinct()
-    return _largest(under, "Subject", k).select("Subject", "population", "rank", "id", "trait", "sample_size")
+    own = checkpointed(_largest(sized.join(mapped, "id"), "match", k).drop("rank"))
+    under = own.drop("trait").join(below, "match").withColumnRenamed("via", "Subject").drop("match")
+    traits = own.select("id", "trait").distinct()
+    return _largest(under, "Subject", k).join(traits, "id").select("Subject", "population", "rank", "id", "trait", "sample_size")
 
 
 def _log_choose(n: int, k: int) -> float:

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 from termweave.operators.records import CURRENT_COLUMNS, current_records
-from termweave.operators.studies import overlap_probability
+from termweave.operators.studies import largest_records_per_term, overlap_probability
 from termweave.plans import curation, studies
 from termweave.plans.context import Inputs
 
@@ -102,3 +102,17 @@ def test_repaired_mappings(spark, odd_dir, tmp_path):
     expected = Counter((r.SourceTermID, r.MappedTermCURIE, *repaired(r.MappedTermCURIE), r.MappingScore, r.Ontology) for r in rows)
     found = curation.repair_deprecated_mappings(spark, odd_dir, str(tmp_path)).collect()
     assert Counter(map(str, map(tuple, found))) == Counter(str(k) for k in expected.elements())
+
+
+def test_repeats_are_left_out_without_moving_all_rows_first(spark):
+    records = spark.createDataFrame([("a", "x", "p", 5), ("b", None, "p", 9), ("c", "z", None, 1)], "id string, trait string, population string, sample_size long")
+    mappings = spark.createDataFrame([("a", "t1"), ("a", "t2"), ("a", "t1"), ("b", "t2"), ("c", "t1")], "SourceTermID string, MappedTermCURIE string")
+    below = spark.createDataFrame([("top", "t1"), ("top", "t2"), ("t1", "t1")], "via string, match string")
+    largest = largest_records_per_term(records, mappings, below, 2)
+    plan = largest._jdf.queryExecution().optimizedPlan().toString()
+    # the rows of each task are cut to the largest before anything else needs them together
+    assert "Aggregate" not in plan.split("WindowGroupLimit")[1].split("Join")[0]
+    assert {tuple(r) for r in largest.collect()} == {
+        ("top", "p", 1, "b", None, 9), ("top", "p", 2, "a", "x", 5), ("top", None, 1, "c", "z", 1),
+        ("t1", "p", 1, "a", "x", 5), ("t1", None, 1, "c", "z", 1),
+    }
