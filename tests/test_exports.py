@@ -53,3 +53,10 @@ def test_example_summary_is_one_sorted_file(spark, small_dir):
         lines = fh.read().splitlines()
     keys = [tuple(line.split("\t")[:2]) for line in lines[1:]]
     assert keys == sorted(keys) and len(keys) == 6
+
+
+def test_batch_search_compresses_its_results(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="tw-export-") + "/batch"
+    search.search_records_batch(spark, small_dir, out_dir=out)
+    files = [f for _, _, names in os.walk(f"{out}/results") for f in names if f.startswith("part-")]
+    assert files and all(f.endswith(".gz") for f in files)
