@@ -22,19 +22,25 @@ Only the best match counts, so each trait gets a bound of its own first: the
 score of a term text that shares neighbouring words with it, or 1 if it equals
 one.  Each kept 3-gram carries the joint weight of itself and all more common
 ones.  What a pair can still score from a shared 3-gram on is at most the
-product of the two.  The term texts of a 3-gram are ordered by that weight and
-cut into blocks with their greatest one, so a trait reads only the blocks that
-can reach its bound.  Pairs whose shared weight plus the rest stays below it are
-dropped, and so are pairs that a coarse version of their vectors keeps below it.
-The others are scored exactly over all their shared 3-grams.
+product of the two, so a trait meets only the term texts that can reach its bound.
+
+Each kept 3-gram brings along the weights of its text up to its own place in the
+global order.  At the rarest 3-gram that a pair shares, these hold all its shared
+3-grams, so the pair is scored right there, as part of a matrix product.  Only the
+best matches found at each 3-gram are passed on: what is moved grows with the
+texts and not with the pairs of texts that share something.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from termweave.operators.materialize import checkpointed
 
@@ -44,10 +50,10 @@ SCORE_DECIMALS = 3
 ROUNDING = 1e-9
 #: Documents that give a query its first bound, per pair of words.
 PROMISING = 8
-#: Documents in one block of a 3-gram's list.
-BLOCK_POSTINGS = 64
-#: Numbers in the coarse version of a vector.
-PARTS = 64
+#: Documents with a 3-gram for which its queries are dealt to one more part.
+PART_DOCUMENTS = 8192
+#: Queries and documents in one matrix product.
+PRODUCT_QUERIES, PRODUCT_DOCUMENTS = 256, 1024
 
 
 def normalised_text(text: Column) -> Column:
@@ -87,7 +93,7 @@ def idf_table(doc_tf: DataFrame, key: str) -> tuple[DataFrame, Column]:
 
 
 def unit_vectors(tf: DataFrame, idf: DataFrame, key: str, unseen: Column) -> DataFrame:
-    """(key, gram, w, rest): tf-idf weights scaled to unit length per key.
+    """(key, gram, df, w, rest): tf-idf weights scaled to unit length per key.
 
     ``rest`` is the sum of the squared weights of the 3-gram and of those before it in the global order,
     which begins with the most common (df over the term texts, ties by the 3-gram).
@@ -98,16 +104,7 @@ def unit_vectors(tf: DataFrame, idf: DataFrame, key: str, unseen: Column) -> Dat
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(key)))
     scaled = weighted.select(key, "gram", "df", (F.col("w") / norm).alias("w"))
     order = Window.partitionBy(key).orderBy(F.col("df").desc(), F.col("gram")).rowsBetween(Window.unboundedPreceding, 0)
-    return scaled.select(key, "gram", "w", F.sum(F.col("w") * F.col("w")).over(order).alias("rest"))
-
-
-def kept_grams(vectors: DataFrame, key: str, threshold: float) -> DataFrame:
-    """(gram, key, w, rest) rows of the 3-grams each vector keeps for the candidate join.
-
-    Those that come first in the global order are left out while the sum of their squared weights stays
-    below threshold².
-    """
-    return vectors.where(F.col("rest") >= F.lit(threshold * threshold)).select("gram", key, "w", "rest")
+    return scaled.select(key, "gram", "df", "w", F.sum(F.col("w") * F.col("w")).over(order).alias("rest"))
 
 
 def word_runs(text: Column) -> Column:
@@ -141,52 +138,124 @@ def promising_pairs(queries: DataFrame, documents: DataFrame, q_key: str, d_key:
     return best.select(q_key, F.col(f"b.{d_key}").alias(d_key))
 
 
-def posting_blocks(kept: DataFrame, d_key: str) -> DataFrame:
-    """(gram, top, postings): the documents that keep each 3-gram, ordered by ``rest`` and cut into blocks.
+def gram_number(gram: Column) -> Column:
+    """The three characters of a 3-gram as one number."""
+    codes = [F.ascii(F.substring(gram, i, 1)).cast("long") for i in (1, 2, 3)]
+    return F.shiftleft(codes[0], 42) + F.shiftleft(codes[1], 21) + codes[2]
+
 
-    ``top`` is the greatest ``rest`` of a block: a query that cannot reach its bound with it skips the block.
+def kept_grams(vectors: DataFrame, key: str, least: Column, bounds: DataFrame | None = None) -> DataFrame:
+    """(number, df, rest, key, vector) of the 3-grams each vector keeps, and the columns of ``bounds``, which has one row per key.
+
+    Those that come first in the global order are left out while the sum of their squared weights stays
+    below ``least`` squared.  ``vector`` holds the weights up to the 3-gram's place in that order.
     """
-    place = F.row_number().over(Window.partitionBy("gram").orderBy(F.desc("rest"), d_key))
-    blocks = kept.withColumn("block", F.floor((place - 1) / BLOCK_POSTINGS)).groupBy("gram", "block")
-    return blocks.agg(
-        F.max("rest").alias("top"), F.collect_list(F.struct(d_key, F.col("w").alias("wd"), F.col("rest").alias("rest_d"))).alias("postings")
-    ).drop("block")
+    entry = F.struct(gram_number(F.col("gram")).alias("number"), "df", "w", "rest")
+    whole = vectors.groupBy(key).agg(F.collect_list(entry).alias("entries"))
+    if bounds is not None:
+        whole = whole.join(bounds, key)
+    kept = whole.withColumn("kept", F.explode(F.filter("entries", lambda e: e["rest"] >= least * least)))
+    before = F.filter("entries", lambda e: e["rest"] <= F.col("kept.rest"))
+    vector = F.transform(before, lambda e: F.struct(e["number"].alias("number"), e["w"].alias("w")))
+    return kept.select("kept.number", "kept.df", "kept.rest", vector.alias("vector"), *[c for c in whole.columns if c != "entries"])
 
 
-def part_norms(vectors: DataFrame, key: str, name: str) -> DataFrame:
-    """(key, name): the weights of each vector as joint weights of ``PARTS`` parts, into which a hash deals the 3-grams."""
-    part = F.pmod(F.xxhash64("gram"), F.lit(PARTS)).cast("int").alias("part")
-    norms = vectors.groupBy(key, part).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    norms = norms.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("part", "norm"))).alias("norms"))
-    every = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda i: F.coalesce(F.col("norms")[i], F.lit(0.0)))
-    return norms.select(key, every.alias(name)).hint("merge")
+def _entries(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, 3-gram and weight of every entry of a column of vectors."""
+    flat = vectors.flatten()
+    rows = np.repeat(np.arange(len(vectors)), np.diff(vectors.offsets.to_numpy()))
+    return rows, flat.field("number").to_numpy(), flat.field("w").to_numpy()
+
+
+def _matrix(vectors: pa.Array, numbers: np.ndarray) -> np.ndarray:
+    """The vectors as rows of a matrix with one column for each of the sorted 3-grams ``numbers``."""
+    rows, grams, weights = _entries(vectors)
+    places = np.minimum(np.searchsorted(numbers, grams), len(numbers) - 1)
+    known = numbers[places] == grams
+    out = np.zeros((len(vectors), len(numbers)))
+    out[rows[known], places[known]] = weights[known]
+    return out
+
+
+def _closest(queries: pa.RecordBatch, documents: pa.RecordBatch, margin: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of queries and documents and their scores, for the documents within ``margin`` of each query's best.
+
+    Both are ordered by ``place``: documents fall in what they can reach, queries rise in what they need.
+    """
+    need, least = queries.column("place").to_numpy(), queries.column("least").to_numpy()
+    reach = documents.column("place").to_numpy()
+    numbers = np.unique(_entries(queries.column("vector"))[1])
+    left = _matrix(queries.column("vector"), numbers)
+    found, best = [], least.copy()
+    for start in range(0, int(np.searchsorted(reach, -need[0], side="right")), PRODUCT_DOCUMENTS):
+        scores = left @ _matrix(documents.column("vector").slice(start, PRODUCT_DOCUMENTS), numbers).T
+        best = np.maximum(best, scores.max(axis=1) - margin)
+        q, d = np.nonzero(scores >= best[:, None])
+        found.append((q, d + start, scores[q, d]))
+    if not found:
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    q, d, score = (np.concatenate(part) for part in zip(*found))
+    good = score >= best[q]
+    return q[good], d[good], score[good]
+
+
+def _matches(batches: Iterable[pa.RecordBatch], q_key: str, d_key: str, margin: float) -> Iterator[pa.RecordBatch]:
+    """(q, d, score) of the best documents at each 3-gram; its documents come before its queries."""
+    group, documents = None, []
+    for batch in batches:
+        number, part, place = (batch.column(c).to_numpy() for c in ("number", "part", "place"))
+        edges = np.flatnonzero((number[1:] != number[:-1]) | (part[1:] != part[:-1]) | ((place[1:] < 0) != (place[:-1] < 0))) + 1
+        for start, stop in zip([0, *edges.tolist()], [*edges.tolist(), len(number)]):
+            if start == stop:
+                continue
+            if group != (number[start], part[start]):
+                group, documents = (number[start], part[start]), []
+            if place[start] < 0:
+                documents.append(batch.slice(start, stop - start))
+                continue
+            if not documents:
+                continue
+            documents = [pa.concat_batches(documents)] if len(documents) > 1 else documents
+            for first in range(start, stop, PRODUCT_QUERIES):
+                queries = batch.slice(first, min(PRODUCT_QUERIES, stop - first))
+                q, d, score = _closest(queries, documents[0], margin)
+                if len(q):
+                    keys = [queries.column(q_key).take(pa.array(q)), documents[0].column(d_key).take(pa.array(d))]
+                    yield pa.RecordBatch.from_arrays([*keys, pa.array(score)], [q_key, d_key, "score"])
 
 
 def candidate_pairs(
     queries: DataFrame, documents: DataFrame, q_vec: DataFrame, d_vec: DataFrame, threshold: float, q_key: str, d_key: str
 ) -> DataFrame:
-    """(q, d) pairs among which every query's best matches are, if they score ``threshold`` or more after rounding."""
+    """(q, d, score) of every query's best matches that score ``threshold`` or more after rounding.
+
+    Documents whose scores may be equal after rounding are all kept.
+    """
     half = 0.5 * 10 ** (-SCORE_DECIMALS)
-    bound = max(threshold - half - ROUNDING, 0.0)
+    bound, margin = max(threshold - half - ROUNDING, 0.0), 2 * half + ROUNDING
     known = documents.select("text", F.lit(max(1 - half - ROUNDING, bound)).alias("equal")).distinct()
     reached = pair_scores(promising_pairs(queries, documents, q_key, d_key), q_vec, d_vec, q_key, d_key)
-    reached = reached.select(q_key, (F.col("score") - 2 * half - ROUNDING).alias("reached")).hint("merge")
+    reached = reached.select(q_key, (F.col("score") - margin).alias("reached")).hint("merge")
     least = queries.join(known, "text", "left").join(reached, q_key, "left")
-    least = least.select(q_key, F.greatest("equal", "reached", F.lit(bound)).alias("least"))
-    probes = kept_grams(q_vec, q_key, bound).join(least, q_key).where("rest >= least * least")
-    probes = probes.select("gram", q_key, "least", F.col("w").alias("wq"), F.col("rest").alias("rest_q"))
-    blocks = posting_blocks(kept_grams(d_vec, d_key, bound), d_key).hint("merge")
-    within = probes.join(blocks, "gram").where("rest_q * top >= least * least")
-    shared = within.select(q_key, "least", "wq", "rest_q", F.inline("postings")).where("rest_q * rest_d >= least * least")
-    after = F.sqrt(F.greatest(F.expr("rest_q - wq * wq"), F.lit(0.0)) * F.greatest(F.expr("rest_d - wd * wd"), F.lit(0.0)))
-    # the score lies between the weight of the 3-grams seen so far and that plus what can come after them
-    scores = shared.groupBy(q_key, d_key, "least").agg(F.sum(F.expr("wq * wd")).alias("low"), F.min(after).alias("after"))
-    scores = scores.withColumn("best", F.max("low").over(Window.partitionBy(q_key)) - 2 * half - ROUNDING)
-    scores = scores.select(q_key, d_key, "after", "low", F.greatest("least", "best").alias("least")).where("low + after >= least")
-    # different 3-grams mostly fall into different parts, so the products of the parts' norms come close to the score
-    scores = scores.join(part_norms(q_vec, q_key, "parts_q"), q_key).join(part_norms(d_vec, d_key, "parts_d"), d_key)
-    at_most = F.aggregate(F.zip_with("parts_q", "parts_d", lambda a, b: a * b), F.lit(ROUNDING), lambda a, b: a + b)
-    return scores.where(at_most >= F.col("least")).select(q_key, d_key)
+    least = least.select(q_key, F.greatest("equal", "reached", F.lit(bound)).alias("least")).hint("merge")
+
+    # the queries of a 3-gram that many documents have are dealt to parts, each of which gets all these documents
+    parts = F.floor(F.col("df") / PART_DOCUMENTS).cast("int") + 1
+    part = F.pmod(F.xxhash64(q_key), parts).cast("int")
+    needs = F.col("least") * F.col("least") / F.col("rest")
+    probes = kept_grams(q_vec, q_key, F.col("least"), least).where("df > 0")
+    probes = probes.select("number", part.alias("part"), needs.alias("place"), "least", q_key, "vector")
+    postings = kept_grams(d_vec, d_key, F.lit(bound)).select(
+        "number", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), (-F.col("rest")).alias("place"), d_key, "vector"
+    )
+    both = postings.unionByName(probes, allowMissingColumns=True)
+    both = both.repartition("number", "part").sortWithinPartitions("number", "part", "place")
+    schema = T.StructType([q_vec.schema[q_key], d_vec.schema[d_key], T.StructField("score", T.DoubleType())])
+    found = both.mapInArrow(lambda batches: _matches(batches, q_key, d_key, margin), schema)
+    # at other 3-grams than the rarest one, a pair has only a part of its score
+    found = found.groupBy(q_key, d_key).agg(F.max("score").alias("score"))
+    best = F.max("score").over(Window.partitionBy(q_key))
+    return found.withColumn("best", best).where(F.col("score") >= F.col("best") - margin).drop("best")
 
 
 def best_matches(
@@ -210,7 +279,7 @@ def best_matches(
     d_vec = checkpointed(unit_vectors(d_tf, idf, "d_no", unseen)).hint("merge")
     q_vec = checkpointed(unit_vectors(term_frequencies(queries, "q_no", "text"), idf, "q_no", unseen)).hint("merge")
     pairs = candidate_pairs(queries, documents, q_vec, d_vec, threshold, "q_no", "d_no")
-    scored = pair_scores(pairs, q_vec, d_vec, "q_no", "d_no").withColumn("score", F.round("score", SCORE_DECIMALS))
+    scored = pairs.withColumn("score", F.round("score", SCORE_DECIMALS))
     scored = scored.where(F.col("score") >= F.lit(threshold))
     ranked = scored.join(documents.select("d_no", d_key, "rank"), "d_no")
     best = ranked.groupBy("q_no").agg(F.min(F.struct((-F.col("score")).alias("s"), "rank", d_key)).alias("b"))

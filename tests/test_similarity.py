@@ -92,6 +92,30 @@ def test_pairs_to_score_do_not_grow_with_alike_texts(spark):
     assert all(1 <= pairs < 2 for pairs in per_query)
 
 
+def test_each_query_passes_on_only_its_best_documents(spark, monkeypatch):
+    # queries of frequent 3-grams are dealt to many parts
+    monkeypatch.setattr(SIM, "PART_DOCUMENTS", 10)
+    # made-up texts of few words, so that each query shares some with most documents
+    words = ["blood", "bone", "density", "level", "of", "serum", "disease", "chronic"]
+    rng = random.Random(7)
+    texts = list(dict.fromkeys(" ".join(rng.choices(words, k=rng.randint(3, 5))) for _ in range(240)))
+    docs, queries = sorted(texts[::2]), sorted(texts[1::2])
+    d = spark.createDataFrame([(t, t) for t in docs], "d string, text string")
+    q = spark.createDataFrame([(t, t) for t in queries], "q string, text string")
+    tf = SIM.term_frequencies(d, "d", "text")
+    idf, unseen = SIM.idf_table(tf, "d")
+    vectors = SIM.unit_vectors(tf, idf, "d", unseen)
+    q_vectors = SIM.unit_vectors(SIM.term_frequencies(q, "q", "text"), idf, "q", unseen)
+    found = SIM.candidate_pairs(q, d, q_vectors, vectors, 0.4, "q", "d").collect()
+    every = spark.createDataFrame([(a, b) for a in queries for b in docs], "q string, d string")
+    scores = {(r.q, r.d): r.score for r in SIM.pair_scores(every, q_vectors, vectors, "q", "d").collect()}
+    best = {}
+    for (a, _), score in scores.items():
+        best[a] = max(score, best.get(a, 0))
+    wanted = {pair: score for pair, score in scores.items() if score >= max(best[pair[0]] - 0.001, 0.3995)}
+    assert {(r.q, r.d): r.score for r in found} == pytest.approx(wanted)
+
+
 def test_vectors_are_never_broadcast(spark, tmp_path):
     # Spark takes 3-gram rows for as small as the files that the texts come from
     spark.createDataFrame([("heart disease", 1)], "d string, rank int").write.parquet(f"{tmp_path}/docs")
