@@ -58,7 +58,7 @@ def write_database(
     tables |= other_tables or {}
     paths = {name: sinks.write_table(rows, db, name) for name, rows in tables.items()}
     stored = inp.spark.read.parquet(paths[f"{dataset}_mappings"]).where(F.col("Ontology") == PRIMARY_ONTOLOGY)
-    labels = C.label_count_table(inp, C.mapping_counts_from(inp, stored))
+    labels = C.label_count_table(inp.labels_with_locations, C.mapping_counts_from(inp, stored))
     return paths | {f"{primary}_labels": sinks.write_table(labels, db, f"{primary}_labels")}
 
 
@@ -164,4 +164,4 @@ def refresh_search_database(
     times = {"study_records": "fetched_at", "publications": "fetched_at", "trait_mappings": "mapped_at"}
     earlier = Inputs(spark, folder, {name: f"{time} < timestamp '{cutoff}'" for name, time in times.items()})
     build_database(earlier, earlier.mappings, db)
-    return refresh_database(Inputs(spark, folder), db, cutoff)
+    return refresh_database(earlier.with_all_records(), db, cutoff)

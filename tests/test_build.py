@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from termweave.plans import build, ontology
+from termweave.plans.context import Inputs
 from termweave.sources import sinks
 
 TABLES = (
@@ -33,3 +34,13 @@ def test_build_writes_every_table_and_reruns_replace(spark, small_dir):
     assert {name: rows(sinks.read_current(spark, db, name)) for name in before} == before
     assert rows(first) == rows(second)
     assert all(":" not in c and " " not in c for c in sinks.read_current(spark, db, "records_mappings").columns)
+
+
+def test_all_records_come_with_the_ontology_tables_already_derived(spark, small_dir):
+    whole, none = Inputs(spark, small_dir), Inputs(spark, small_dir, {"study_records": "false"})
+    closure = none.closure_numbers
+    assert none.references.isEmpty() and none.current_records.isEmpty()
+    later = none.with_all_records()
+    assert later.closure_numbers is closure
+    assert later.references.count() == whole.references.count() > 0
+    assert later.current_records.count() == whole.current_records.count() > 0
